@@ -117,3 +117,29 @@ def seeded_unit(seed: int, *cols: str | Column) -> Column:
     """A deterministic value in [0, 1) from the hash of the columns and a seed."""
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
+
+
+def sql_double(v: float) -> str:
+    """A SQL double literal that reads back as exactly ``v``."""
+    return f"{float(v)!r}D"
+
+
+def sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def bin_index_sql(x: str, edges: list[float]) -> str:
+    """SQL for the number of sorted ``edges`` below the expression ``x``: a
+    balanced tree of comparisons (a binary search in generated code)."""
+    def build(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {x} <= {sql_double(edges[mid])} THEN {build(lo, mid)} ELSE {build(mid + 1, hi)} END"
+    return build(0, len(edges)) if edges else "0"
+
+
+def bin_index(name: str, edges: list[float]) -> Column:
+    """Number of sorted ``edges`` below the column ``name``. The expression is
+    written as SQL and parsed once, however many edges there are."""
+    return F.expr(bin_index_sql(sql_name(name), edges))

@@ -6,7 +6,7 @@ points within chord distance ``s`` lie in the same or adjacent cells of side
 ``s`` (27 cells in 3-D), which holds at the poles and across the date line.
 No step compares all pairs.
 
-Exact k-nearest search runs level by level with cells doubling in size. At a
+Exact k-nearest search runs level by level with cells growing in size. At a
 level, a query is settled when its k-th nearest candidate lies inside the
 radius the 27 cells are certain to cover; unsettled queries move up. At the
 last level one cell spans the sphere, so every query is settled.
@@ -51,7 +51,8 @@ def covered_km(side: float, radius: float = EARTH_RADIUS_KM) -> float:
 
 
 def k_nearest(queries: DataFrame, points: DataFrame, k: int, query_id: list[str], point_id: str,
-              keys: list[str] | None = None, base_km: float = 10.0, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+              keys: list[str] | None = None, base_km: float = 10.0, radius: float = EARTH_RADIUS_KM,
+              growth: float = 4.0) -> DataFrame:
     """The ``k`` nearest points of every query by haversine distance, ties by
     ``point_id``; both sides must match on ``keys`` (for example the date).
 
@@ -90,14 +91,14 @@ def k_nearest(queries: DataFrame, points: DataFrame, k: int, query_id: list[str]
         limit = covered_km(side, radius) - 1e-3
         settled_ids = ranked.filter(F.col("rank") == k).filter(F.col("km") <= limit).select(*query_id)
         settled = ranked.join(settled_ids, query_id, "left_semi").select(*query_id, "rank", F.col("_pid").alias(point_id), "km")
-        settled = settled.checkpoint()
+        settled = settled.persist()
         results.append(settled)
         pending = pending.join(settled.select(*query_id), query_id, "left_anti").checkpoint()
         remaining = pending.count()
         levels += 1
         if remaining == 0:
             break
-        side *= 2
+        side *= growth
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -14,7 +14,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyrocast.functions.columns import nan_to_null
+from pyrocast.functions.columns import bin_index_sql, nan_to_null
+
+
+def sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def long_values(df: DataFrame, columns: list[str], name: str = "column_name", value: str = "v") -> DataFrame:
@@ -36,10 +40,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], range
         qs = [i / ranges for i in range(1, ranges)]
         bounds = {r["column_name"]: sorted(set(r["b"] or [])) for r in
                   counts.groupBy("column_name").agg(F.percentile_approx("v", qs, 100 * ranges).alias("b")).collect()}
-        bexpr = F.lit(None).cast("array<double>")
-        for c, b in bounds.items():
-            bexpr = F.when(F.col("column_name") == c, F.array(*[F.lit(float(x)) for x in b]).cast("array<double>")).otherwise(bexpr)
-        binned = counts.withColumn("bucket", F.size(F.filter(F.coalesce(bexpr, F.array().cast("array<double>")), lambda x: x < F.col("v"))))
+        cases = " ".join(f"WHEN {sql_string(c)} THEN {bin_index_sql('v', b)}" for c, b in bounds.items())
+        binned = counts.withColumn("bucket", F.expr(f"CASE column_name {cases} ELSE 0 END") if cases else F.lit(0))
         per_bucket = binned.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("cnt")).collect()
         table: dict[str, list[tuple[int, int]]] = {}
         for r in per_bucket:

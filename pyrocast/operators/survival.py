@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyrocast.functions.columns import bin_index
+
 HORIZONS = [7, 30, 60, 90, 180]
 
 
@@ -84,7 +86,7 @@ def horizon_probabilities(spark: SparkSession, hazard: DataFrame, horizons: list
 
 
 def concordance_index(scored: DataFrame, risk: str = "risk", duration: str = "duration", event: str = "event",
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 1024) -> DataFrame:
     """Harrell's C with its pair counts, without an all-pairs join.
 
     A pair (i, j) is comparable when i is an event and ``key_j > key_i`` with
@@ -113,16 +115,15 @@ def concordance_index(scored: DataFrame, risk: str = "risk", duration: str = "du
     qs = [i / buckets for i in range(1, buckets)]
     bounds = cells.agg(F.percentile_approx("risk", qs, 10000)).first()[0] or []
     bounds = sorted(set(float(b) for b in bounds))
-    bnd = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(bnd, lambda x: x < F.col("risk")))
+    bucket = bin_index("risk", bounds)
     per_bit = cells.withColumn("bucket", bucket).select(
         "risk", "bucket", "n_all", "n_ev", "key", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b")
     ).select(
         "b", "risk", "bucket",
-        F.shiftright("key", F.col("b") + 1).alias("prefix"),
+        F.expr("shiftright(key, b + 1)").alias("prefix"),
         # j side: rows with the bit set; i side: events with the bit clear.
-        F.when(F.shiftright("key", F.col("b")).bitwiseAND(1) == 1, F.col("n_all")).otherwise(0).alias("nj"),
-        F.when(F.shiftright("key", F.col("b")).bitwiseAND(1) == 0, F.col("n_ev")).otherwise(0).alias("ni"),
+        F.when(F.expr("shiftright(key, b) & 1") == 1, F.col("n_all")).otherwise(0).alias("nj"),
+        F.when(F.expr("shiftright(key, b) & 1") == 0, F.col("n_ev")).otherwise(0).alias("ni"),
     )
     grid = per_bit.groupBy("b", "prefix", "bucket", "risk").agg(F.sum("nj").alias("nj"), F.sum("ni").alias("ni"))
     grid = grid.filter((F.col("nj") > 0) | (F.col("ni") > 0))
@@ -132,10 +133,10 @@ def concordance_index(scored: DataFrame, risk: str = "risk", duration: str = "du
     ranges = grid.groupBy("b", "prefix", "bucket").agg(F.sum("nj").alias("nj_bucket"))
     below = Window.partitionBy("b", "prefix").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("nj_below", F.coalesce(F.sum("nj_bucket").over(below), F.lit(0)))
-    totals = Window.partitionBy("b", "prefix")
+    totals = ranges.groupBy("b", "prefix").agg(F.sum("nj_bucket").alias("nj_group"))
     g = grid.withColumn("nj_lower", F.coalesce(F.sum("nj").over(inner), F.lit(0)))
     g = g.join(ranges.select("b", "prefix", "bucket", "nj_below"), ["b", "prefix", "bucket"])
-    g = g.withColumn("nj_group", F.sum("nj").over(totals))
+    g = g.join(totals, ["b", "prefix"])
     agg = g.agg(
         F.sum(F.col("ni") * F.col("nj_group")).alias("comparable"),
         F.sum(F.col("ni") * (F.col("nj_lower") + F.col("nj_below"))).alias("concordant"),
