@@ -117,42 +117,44 @@ def centered_moving_average(df: DataFrame, value: str, width: int, out: str,
     Any NULL in the padded frame gives NULL. The frame sum comes from running
     sums read back with ``lead``/``lag``, so the cost per row does not grow
     with the width. The mean is rounded half to even on the binary value."""
-    if width % 2 == 0 or width < 1:
-        raise ValueError("width must be an odd positive number")
-    h = width // 2
+    return moving_averages(df, [value], [width], site, date, places, names={(value, width): out})
+
+
+def moving_averages(df: DataFrame, measures: list[str], widths: list[int], site: str, date: str,
+                    places: int = 2, names: dict | None = None) -> DataFrame:
+    """``<measure>_ma<width>`` for every measure and width (see
+    ``centered_moving_average``). The running sums, counts and edge values of
+    a measure are computed once and shared by all its widths."""
+    for wd in widths:
+        if wd % 2 == 0 or wd < 1:
+            raise ValueError("width must be an odd positive number")
+    names = names or {}
     w = _w(site, date)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(site)
-    v = F.col(value)
-    df = (
-        df.withColumn("_i", F.row_number().over(w))
-        .withColumn("_cs", F.sum(F.coalesce(v, F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_cn", F.sum(v.isNull().cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
-        .withColumn("_tot", F.sum(F.coalesce(v, F.lit(0.0))).over(whole))
-        .withColumn("_totn", F.sum(v.isNull().cast("int")).over(whole))
-        .withColumn("_first", F.first(v).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("_last", F.last(v).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    )
-    hi_s = F.coalesce(F.lead("_cs", h).over(w), F.col("_tot"))
-    hi_n = F.coalesce(F.lead("_cn", h).over(w), F.col("_totn"))
-    lo_s = F.coalesce(F.lag("_cs", h + 1).over(w), F.lit(0.0))
-    lo_n = F.coalesce(F.lag("_cn", h + 1).over(w), F.lit(0))
-    pad_lo = F.greatest(F.lit(0), F.lit(h + 1) - F.col("_i"))
-    pad_hi = F.greatest(F.lit(0), F.col("_i") + F.lit(h) - F.col("_n"))
-    df = df.withColumn("_s", hi_s - lo_s).withColumn("_nn", hi_n - lo_n)
-    total = (
-        F.col("_s")
-        + F.when(pad_lo > 0, pad_lo * F.col("_first")).otherwise(F.lit(0.0))
-        + F.when(pad_hi > 0, pad_hi * F.col("_last")).otherwise(F.lit(0.0))
-    )
-    ok = (F.col("_nn") == 0) & ((pad_lo == 0) | F.col("_first").isNotNull()) & ((pad_hi == 0) | F.col("_last").isNotNull())
-    res = F.when(ok, round_half_even(total / F.lit(float(width)), places))
-    return df.withColumn(out, res).drop("_i", "_cs", "_cn", "_n", "_tot", "_totn", "_first", "_last", "_s", "_nn")
-
-
-def moving_averages(df: DataFrame, measures: list[str], widths: list[int], site: str, date: str) -> DataFrame:
-    """``<measure>_ma<width>`` for every measure and width."""
+    full = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = df.withColumn("_i", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(whole))
+    helpers = ["_i", "_n"]
     for m in measures:
+        v = F.col(m)
+        cs, cn, tot, totn, first, last = (f"_{m}_{k}" for k in ("cs", "cn", "tot", "totn", "first", "last"))
+        df = (
+            df.withColumn(cs, F.sum(F.coalesce(v, F.lit(0.0))).over(run))
+            .withColumn(cn, F.sum(v.isNull().cast("int")).over(run))
+            .withColumn(tot, F.sum(F.coalesce(v, F.lit(0.0))).over(whole))
+            .withColumn(totn, F.sum(v.isNull().cast("int")).over(whole))
+            .withColumn(first, F.first(v).over(full))
+            .withColumn(last, F.last(v).over(full))
+        )
+        helpers += [cs, cn, tot, totn, first, last]
         for wd in widths:
-            df = centered_moving_average(df, m, wd, f"{m}_ma{wd}", site=site, date=date)
-    return df
+            h = wd // 2
+            s_ = F.coalesce(F.lead(cs, h).over(w), F.col(tot)) - F.coalesce(F.lag(cs, h + 1).over(w), F.lit(0.0))
+            n_ = F.coalesce(F.lead(cn, h).over(w), F.col(totn)) - F.coalesce(F.lag(cn, h + 1).over(w), F.lit(0))
+            pad_lo = F.greatest(F.lit(0), F.lit(h + 1) - F.col("_i"))
+            pad_hi = F.greatest(F.lit(0), F.col("_i") + F.lit(h) - F.col("_n"))
+            total = (s_ + F.when(pad_lo > 0, pad_lo * F.col(first)).otherwise(F.lit(0.0))
+                     + F.when(pad_hi > 0, pad_hi * F.col(last)).otherwise(F.lit(0.0)))
+            ok = (n_ == 0) & ((pad_lo == 0) | F.col(first).isNotNull()) & ((pad_hi == 0) | F.col(last).isNotNull())
+            df = df.withColumn(names.get((m, wd), f"{m}_ma{wd}"), F.when(ok, round_half_even(total / F.lit(float(wd)), places)))
+    return df.drop(*helpers)

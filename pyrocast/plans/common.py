@@ -14,23 +14,31 @@ from pyrocast.session import read_table
 WEATHER_READ = ["station_id", "obs_date", "received_at", *MEASURES]
 
 
-def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_daily").select(*WEATHER_READ)
+def raw_weather(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw weather deliveries; with ``as_of``, only those received by then."""
+    df = read_table(spark, data_dir, "weather_daily").select(*WEATHER_READ)
+    return df if as_of is None else df.filter(F.col("received_at") <= F.lit(as_of))
 
 
-def clean_weather(spark: SparkSession, data_dir: str, measures: list[str] = MEASURES) -> DataFrame:
+def raw_fire_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw fire report lines; with ``as_of``, only those entered by then."""
+    df = read_table(spark, data_dir, "fire_reports")
+    return df if as_of is None else df.filter(F.col("entered_at") <= F.lit(as_of))
+
+
+def clean_weather(spark: SparkSession, data_dir: str, measures: list[str] = MEASURES, as_of=None) -> DataFrame:
     """Deduplicated, typed daily weather with commune code and region."""
     communes = read_table(spark, data_dir, "communes")
-    return clean.weather_clean(raw_weather(spark, data_dir), communes, measures)
+    return clean.weather_clean(raw_weather(spark, data_dir, as_of), communes, measures)
 
 
-def fire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.fire_records(read_table(spark, data_dir, "fire_reports"))
+def fire_records(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return clean.fire_records(raw_fire_reports(spark, data_dir, as_of))
 
 
-def site_panel(spark: SparkSession, data_dir: str, measures: list[str] = CORE_MEASURES) -> DataFrame:
+def site_panel(spark: SparkSession, data_dir: str, measures: list[str] = CORE_MEASURES, as_of=None) -> DataFrame:
     """The fused site-by-day panel with the given measures."""
-    return panel.fuse(clean_weather(spark, data_dir, measures), fire_records(spark, data_dir), measures)
+    return panel.fuse(clean_weather(spark, data_dir, measures, as_of), fire_records(spark, data_dir, as_of), measures)
 
 
 def labelled_panel(spark: SparkSession, data_dir: str, measures: list[str] = CORE_MEASURES) -> DataFrame:

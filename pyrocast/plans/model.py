@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyrocast.functions.columns import CORE_MEASURES, FILL_MEASURES, MEASURES
 from pyrocast.operators import boosting, features, spatial, survival
 from pyrocast.plans import geocode
+from pyrocast.operators import clean
 from pyrocast.plans.common import (
-    commune_dimension, labelled_panel, reload, site_panel, write_parquet,
+    commune_dimension, labelled_panel, raw_fire_reports, reload, site_panel, write_parquet,
 )
 from pyrocast.plans.labels import LABEL_CTE, assign_split
 from pyrocast.session import checkpoint_root, log, read_table, report, work_path
@@ -101,7 +102,7 @@ MODEL_FEATURES = [
 ]
 
 
-def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = True) -> DataFrame:
+def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = True, as_of=None) -> DataFrame:
     """Fuse, locate, impute from neighbours, then derive labels, counters,
     streaks, totals and moving averages per site.
 
@@ -109,12 +110,13 @@ def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = T
     resolved from stored geocoder answers fill communes without coordinates.
     Missing measures are filled first from the 5 nearest donor sites on the
     same day, then the five core measures from the nearest site with them that
-    day, at any distance."""
-    pn = site_panel(spark, data_dir, MEASURES).select("site_code", "date", "event", "fires", *MEASURES)
+    day, at any distance. With ``as_of``, only deliveries and report lines
+    that had arrived by then are used."""
+    pn = site_panel(spark, data_dir, MEASURES, as_of).select("site_code", "date", "event", "fires", *MEASURES)
     dim = commune_dimension(spark, data_dir).select("site_code", "lat", "lon")
     coords = dim
     if use_geocoder:
-        fires_log = clean_fire_log(spark, data_dir)
+        fires_log = clean.fire_history(raw_fire_reports(spark, data_dir, as_of), read_table(spark, data_dir, "communes"))
         resolved = geocode.resolve(geocode.pending_keys(fires_log, geocode.read_cache(spark, None)),
                                    read_table(spark, data_dir, "geocoder_responses"))
         by_site = fires_log.filter(F.col("site_code").isNotNull()).select("site_code", "site_name", "region").distinct().join(
@@ -147,11 +149,6 @@ def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = T
     return df
 
 
-def clean_fire_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyrocast.operators import clean
-    return clean.fire_history(read_table(spark, data_dir, "fire_reports"), read_table(spark, data_dir, "communes"))
-
-
 def model_panel_build(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build and write the model panel; returns the written table."""
     df = build_model_panel(spark, data_dir)
