@@ -73,9 +73,15 @@ def weather_clean(weather: DataFrame, communes: DataFrame, measures: list[str] =
     )
 
 
-def fire_records(fire_reports: DataFrame) -> DataFrame:
+def fire_records(fire_reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest entry of every fire: per ``fire_id``, the row with the latest
-    ``entered_at``. Rows equal in both are copies, so the survivor is unique."""
+    ``entered_at``. Rows equal in both are copies, so the survivor is unique.
+
+    With ``columns``, only those columns are carried (plus the key and the
+    entry time), so the scan reads no more than the job needs."""
+    if columns is not None:
+        keep = ["fire_id", *[c for c in columns if c not in ("fire_id", "entered_at")], "entered_at"]
+        fire_reports = fire_reports.select(*keep)
     cols = [c for c in fire_reports.columns if c not in ("fire_id", "entered_at")]
     latest = fire_reports.groupBy("fire_id").agg(F.max(F.struct("entered_at", *cols)).alias("_r"))
     return latest.select("fire_id", *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.entered_at").alias("entered_at")).select(
@@ -106,7 +112,7 @@ def commune_dimension(communes: DataFrame) -> DataFrame:
 def fire_history(fire_reports: DataFrame, communes: DataFrame) -> DataFrame:
     """Located fire log: latest record per fire, padded region, trimmed name
     (unnamed fires dropped), alert date, commune coordinates and ``event = 1``."""
-    rec = fire_records(fire_reports).select(
+    rec = fire_records(fire_reports, ["region", "site_code", "site_name", "alert_at", "cause"]).select(
         "fire_id",
         region_code("region").alias("region"),
         "site_code",

@@ -32,13 +32,15 @@ def clean_weather(spark: SparkSession, data_dir: str, measures: list[str] = MEAS
     return clean.weather_clean(raw_weather(spark, data_dir, as_of), communes, measures)
 
 
-def fire_records(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return clean.fire_records(raw_fire_reports(spark, data_dir, as_of))
+def fire_records(spark: SparkSession, data_dir: str, as_of=None, columns: list[str] | None = None) -> DataFrame:
+    """The latest record of every fire, carrying ``columns`` (all when None)."""
+    return clean.fire_records(raw_fire_reports(spark, data_dir, as_of), columns)
 
 
 def site_panel(spark: SparkSession, data_dir: str, measures: list[str] = CORE_MEASURES, as_of=None) -> DataFrame:
     """The fused site-by-day panel with the given measures."""
-    return panel.fuse(clean_weather(spark, data_dir, measures, as_of), fire_records(spark, data_dir, as_of), measures)
+    fires = fire_records(spark, data_dir, as_of, ["site_code", "alert_at"])
+    return panel.fuse(clean_weather(spark, data_dir, measures, as_of), fires, measures)
 
 
 def labelled_panel(spark: SparkSession, data_dir: str, measures: list[str] = CORE_MEASURES) -> DataFrame:

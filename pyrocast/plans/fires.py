@@ -38,7 +38,7 @@ def fire_history_prepare(spark: SparkSession, data_dir: str, out_path: str | Non
     path = out_path or work_path(spark, "fire_log")
     write_parquet(log, path)
     out = reload(spark, path, log)
-    named = clean.fire_records(reports).filter(
+    named = clean.fire_records(reports, ["site_name"]).filter(
         strip_edges("site_name").isNotNull() & (strip_edges("site_name") != "")
     ).count()
     after = out.count()
@@ -50,7 +50,7 @@ def fire_history_prepare(spark: SparkSession, data_dir: str, out_path: str | Non
 
 def _causes(spark: SparkSession, data_dir: str) -> DataFrame:
     cause = F.lower(strip_edges("cause"))
-    return fire_records(spark, data_dir).select(cause.alias("cause")).filter(
+    return fire_records(spark, data_dir, columns=["cause"]).select(cause.alias("cause")).filter(
         F.col("cause").isNotNull() & (F.col("cause") != "")
     )
 
@@ -95,7 +95,7 @@ FROM g LEFT JOIN c ON g.year = c.year AND g.month = c.month"""
 
 def fires_by_month_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fires per calendar month and year; every month of every year seen, empty cells 0."""
-    rec = fire_records(spark, data_dir).filter(F.col("alert_at").isNotNull())
+    rec = fire_records(spark, data_dir, columns=["alert_at"]).filter(F.col("alert_at").isNotNull())
     counts = rec.groupBy(F.year("alert_at").alias("year"), F.month("alert_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -112,12 +112,12 @@ SELECT CAST(year(alert_at) AS INTEGER) AS year, count(*) AS fires FROM fire_rec
 
 def fires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fires per calendar year of the first alert."""
-    rec = fire_records(spark, data_dir).filter(F.col("alert_at").isNotNull())
+    rec = fire_records(spark, data_dir, columns=["alert_at"]).filter(F.col("alert_at").isNotNull())
     return rec.groupBy(F.year("alert_at").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("fires")).orderBy("year")
 
 
 def _region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rec = fire_records(spark, data_dir)
+    rec = fire_records(spark, data_dir, columns=["region"])
     return rec.groupBy(region_code("region").alias("region")).agg(F.count(F.lit(1)).alias("fires"))
 
 
@@ -160,7 +160,7 @@ FROM t"""
 def top_regions_merged(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top departments after merging 2A and 2B, with a thousands-separated
     label, the share among the listed rows and the share of all fires."""
-    rec = fire_records(spark, data_dir)
+    rec = fire_records(spark, data_dir, columns=["region"])
     reg = region_code("region")
     merged = F.when(reg.isin("2A", "2B"), F.lit("2A/2B")).otherwise(reg)
     counts = rec.groupBy(merged.alias("region")).agg(F.count(F.lit(1)).alias("fires"))
@@ -181,7 +181,7 @@ WHERE d.lat IS NOT NULL AND d.lon IS NOT NULL GROUP BY 1, 2, 3"""
 
 def fire_location_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fires per located commune: the weights behind the hot-spot map."""
-    rec = fire_records(spark, data_dir).filter(F.col("site_code").isNotNull())
+    rec = fire_records(spark, data_dir, columns=["site_code"]).filter(F.col("site_code").isNotNull())
     counts = rec.groupBy("site_code").agg(F.count(F.lit(1)).alias("fires"))
     dim = commune_dimension(spark, data_dir).select("site_code", "lat", "lon")
     return counts.join(dim, "site_code").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
@@ -217,7 +217,8 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_sites_by_region(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct communes with a fire per department and year
     (HyperLogLog++, relative standard deviation ``rsd``)."""
-    rec = fire_records(spark, data_dir).filter(F.col("site_code").isNotNull() & F.col("alert_at").isNotNull())
+    rec = fire_records(spark, data_dir, columns=["region", "site_code", "alert_at"]).filter(
+        F.col("site_code").isNotNull() & F.col("alert_at").isNotNull())
     return rec.groupBy(region_code("region").alias("region"), F.year("alert_at").cast("int").alias("year")).agg(
         F.approx_count_distinct("site_code", rsd).cast("double").alias("sites_est")
     )

@@ -56,7 +56,7 @@ def fire_weather_fusion(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or work_path(spark, "site_panel")
     write_parquet(pn, path)
     out = reload(spark, path, pn)
-    before = fire_days(fire_records(spark, data_dir)).distinct().count()
+    before = fire_days(fire_records(spark, data_dir, columns=["site_code", "alert_at"])).distinct().count()
     after = out.filter(F.col("event") == 1).count()
     report("fire_weather_fusion", fire_days_before=before, fire_days_after=after)
     if before != after:
@@ -77,7 +77,8 @@ FROM lab"""
 def fusion_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that check the fused panel, in one row."""
     lab = labelled_panel(spark, data_dir)
-    fires = fire_records(spark, data_dir).filter(F.col("site_code").isNotNull() & F.col("alert_at").isNotNull())
+    fires = fire_records(spark, data_dir, columns=["site_code", "alert_at"]).filter(
+        F.col("site_code").isNotNull() & F.col("alert_at").isNotNull())
     counts = lab.agg(
         F.count_distinct("site_code").alias("sites"),
         F.count(F.lit(1)).alias("panel_rows"),
