@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from pyrocast.functions.columns import bin_index_sql, nan_to_null
 
 
-def sql_string(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def long_values(df: DataFrame, columns: list[str], name: str = "column_name", value: str = "v") -> DataFrame:
     """Unpivot ``columns`` into (name, value) pairs of doubles, NULL and NaN dropped."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("n"), nan_to_null(F.col(c).cast("double")).alias("x")) for c in columns]))
@@ -29,7 +25,7 @@ def long_values(df: DataFrame, columns: list[str], name: str = "column_name", va
     )
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], ranges: int = 256) -> dict:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], ranges: int = 128) -> dict:
     """Exact quantiles with linear interpolation at position ``q * (n - 1)`` of
     the sorted non-null values (NaN excluded), for every column and q.
 
@@ -40,8 +36,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], range
         qs = [i / ranges for i in range(1, ranges)]
         bounds = {r["column_name"]: sorted(set(r["b"] or [])) for r in
                   counts.groupBy("column_name").agg(F.percentile_approx("v", qs, 100 * ranges).alias("b")).collect()}
-        cases = " ".join(f"WHEN {sql_string(c)} THEN {bin_index_sql('v', b)}" for c, b in bounds.items())
-        binned = counts.withColumn("bucket", F.expr(f"CASE column_name {cases} ELSE 0 END") if cases else F.lit(0))
+        # One branch per column keeps each generated binary search small.
+        parts = [counts.filter(F.col("column_name") == F.lit(c)).withColumn("bucket", F.expr(bin_index_sql("v", b)))
+                 for c, b in bounds.items()]
+        binned = parts[0] if parts else counts.withColumn("bucket", F.lit(0))
+        for part in parts[1:]:
+            binned = binned.unionByName(part)
         per_bucket = binned.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("cnt")).collect()
         table: dict[str, list[tuple[int, int]]] = {}
         for r in per_bucket:
