@@ -35,8 +35,8 @@ def days_until_next_event(panel: DataFrame, site: str = "site_code", date: str =
 
 def inter_event_counter(panel: DataFrame, site: str = "site_code", date: str = "date", event: str = "event") -> DataFrame:
     """``rows_since_event``: rows since the latest fire-day row (0 on one). NULL
-    before the first fire day and on and after the last, as the reference's
-    counter is; plus ``ln(1 + n)`` and ``n * n``."""
+    before the first fire day and on and after the last (so it never runs past
+    the last fire); plus ``ln(1 + n)`` and ``n * n``."""
     w = _w(site, date)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     rn = F.row_number().over(w)

@@ -1,8 +1,8 @@
 """The site-by-day panel: clean weather fused with fire days.
 
-The reference fuses with a full outer join of two tables keyed by
-(site, day). Both sides are first reduced to one row per key, so the same
-result comes from one union and one aggregation: a single shuffle on
+Fusing is a full outer join of two tables keyed by (site, day). Both sides
+are first reduced to one row per key, so the same result comes from one union
+and one aggregation: a single shuffle on
 (site_code, date), with partial aggregation before it. A hot commune spreads
 over many tasks because the date is part of the key.
 """

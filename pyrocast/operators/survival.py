@@ -19,7 +19,8 @@ HORIZONS = [7, 30, 60, 90, 180]
 
 
 def survival_frame(labels: DataFrame, site: str = "site_code", date: str = "date") -> DataFrame:
-    """The target as the reference builds it: censored rows get duration 0."""
+    """The simplest target: censored rows get duration 0 (and so carry no
+    weight in a Cox fit); see ``survival_frame_censored`` for proper censoring."""
     return labels.select(
         site, date,
         (F.col("event_observed") == 1).alias("event"),

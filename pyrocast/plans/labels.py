@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyrocast.functions.columns import CORE_MEASURES, seeded_unit
 from pyrocast.operators import features, stats, survival
 from pyrocast.operators.panel import fire_days
-from pyrocast.plans.common import clean_weather, fire_records, labelled_panel, reload, site_panel, write_parquet
+from pyrocast.plans.common import fire_records, labelled_panel, reload, site_panel, write_parquet
 from pyrocast.plans.weather import CLEAN_WEATHER_CTE
 from pyrocast.session import report, work_path
 
@@ -206,7 +206,7 @@ FROM lab"""
 
 
 def survival_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival target as the reference builds it: censored rows get duration 0."""
+    """Survival target in its simplest form: censored rows get duration 0."""
     return survival.survival_frame(labelled_panel(spark, data_dir))
 
 

@@ -1,15 +1,12 @@
-"""Jobs without reference SQL, checked against short pandas/NumPy versions."""
+"""Jobs without check SQL, checked against short pandas/NumPy versions."""
 
 from __future__ import annotations
 
-import html
 import json
 import math
-import re
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from pyrocast.plans import common, fires, geocode, labels, weather
 
@@ -68,7 +65,7 @@ def test_geojson_flatten(spark, sf_small):
 
 
 class _Cells:
-    """Reference extraction with the standard-library HTML parser."""
+    """Expected extraction with the standard-library HTML parser."""
 
     def __init__(self, text):
         from html.parser import HTMLParser
