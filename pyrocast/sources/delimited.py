@@ -40,11 +40,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# A delimiter counts only outside double quotes: it must be followed by an
+# even number of quote characters up to the end of the line.
+_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _split_on(value, d: str):
+    parts = F.split(value, d + _OUTSIDE_QUOTES, -1)
+    return F.transform(parts, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+        F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(f))
+
+
 def _split(value, sep):
     return (
-        F.when(sep == ";", F.split(value, ";", -1))
-        .when(sep == ",", F.split(value, ",", -1))
-        .otherwise(F.split(value, "\t", -1))
+        F.when(sep == ";", _split_on(value, ";"))
+        .when(sep == ",", _split_on(value, ","))
+        .otherwise(_split_on(value, "\t"))
     )
 
 
@@ -67,8 +80,10 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], skip_line
     the header, and map fields to ``columns`` by header name (absent columns
     are NULL, empty fields are NULL).
 
-    Lines with more fields than their header are dropped (and listed in
-    ``long_lines``); shorter lines are padded with NULL. Files that are not
+    Fields may be quoted with ``"`` (a doubled quote inside stands for one);
+    delimiters inside quotes do not split. Lines with more fields than their
+    header are dropped (and listed in ``long_lines``); shorter lines are
+    padded with NULL. Files that are not
     valid UTF-8 contribute no rows and are listed in ``skipped_files``."""
     delimiters = delimiters or [";"]
     lines = read_lines(spark, path)

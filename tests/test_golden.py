@@ -228,3 +228,16 @@ def test_facility_keywords(spark):
     df = spark.createDataFrame([("Base du centre",), (None,), ("BORNE 3",)], "n string")
     got = [r[0] for r in df.select(facility_category("n")).collect()]
     assert got == ["Centre d'incendie et de secours", "Autre", "Borne incendie"]
+
+
+def test_delimited_reader_on_small_files(spark, tmp_path):
+    from pyrocast.sources import delimited
+    a, b = tmp_path / "d" / "a.csv", tmp_path / "d" / "b.csv"
+    a.parent.mkdir()
+    a.write_text('a;b;c\n1;2;3\n4;5\n6;7;8;9\n"x;y";"say ""hi""";10\n', encoding="utf-8")
+    b.write_text("b;a\n20;10\n", encoding="utf-8")
+    scan = delimited.read_delimited(spark, str(a.parent), ["a", "b", "c"], 0, [";"])
+    got = sorted(tuple(r) for r in scan.rows.select("a", "b", "c").collect())
+    assert got == sorted([("1", "2", "3"), ("4", "5", None), ("x;y", 'say "hi"', "10"), ("10", "20", None)])
+    assert scan.dropped_line_count() == 1
+    assert scan.skipped_files.count() == 0
