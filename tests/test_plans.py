@@ -45,6 +45,7 @@ def test_scans_are_pruned(spark, sf_small):
 
 def test_site_windows_share_one_exchange(spark, sf_small):
     lines = _plan(labels.inter_event_counter(spark, sf_small)).splitlines()
-    # The exchange that feeds the windows sits right under their sort.
-    feeding = [ln for prev, ln in zip(lines, lines[1:]) if ("Window [" in prev or "Sort [site_code" in prev) and "Exchange" in ln]
+    # The exchange that feeds the windows sits under their sort, under a window.
+    feeding = [lines[i] for i in range(2, len(lines))
+               if "Exchange" in lines[i] and "Sort [" in lines[i - 1] and "Window [" in lines[i - 2]]
     assert len(feeding) == 1 and "hashpartitioning(site_code" in feeding[0]
