@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.columns import bin_index
+from pyrocast.session import checkpoint_root
 
 HORIZONS = [7, 30, 60, 90, 180]
 
@@ -103,13 +104,13 @@ def concordance_index(scored: DataFrame, risk: str = "risk", duration: str = "du
         F.col(event).cast("boolean").alias("ev"),
         F.col(risk).cast("double").alias("risk"),
     )
+    checkpoint_root(scored.sparkSession)
     cells = base.groupBy("key", "risk").agg(
         F.count(F.lit(1)).alias("n_all"), F.sum(F.col("ev").cast("long")).alias("n_ev")
-    ).persist()
+    ).checkpoint()
     spark = scored.sparkSession
     max_key = cells.agg(F.max("key")).first()[0]
     if max_key is None:
-        cells.unpersist()
         return spark.createDataFrame([(0, 0, 0, 0, None)],
                                      "comparable bigint, concordant bigint, discordant bigint, tied bigint, c_index double")
     bits = max(1, int(max_key).bit_length())

@@ -125,8 +125,11 @@ def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = T
         coords = dim.join(by_site, "site_code", "full").select(
             "site_code", F.coalesce(F.col("_g.lat"), F.col("lat")).alias("lat"), F.coalesce(F.col("_g.lon"), F.col("lon")).alias("lon")
         )
-    pn = pn.persist()
-    sites = pn.select("site_code").distinct().join(coords, "site_code").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).persist()
+    checkpoint_root(spark)
+    # Stored copies, not cached ones: they are read by later lazy steps and
+    # must outlive this call without holding executor memory.
+    pn = pn.checkpoint()
+    sites = pn.select("site_code").distinct().join(coords, "site_code").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).checkpoint()
     filled = spatial.impute_knn_same_day(pn, sites, MEASURES, 5)
     filled = filled.join(pn.select("site_code", "date", "event", "fires"), ["site_code", "date"])
     checkpoint_root(spark)
@@ -179,7 +182,7 @@ def risk_score(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFr
     the margin (log hazard ratio) and the hazard ratio."""
     panel = build_model_panel(spark, data_dir, use_geocoder=False)
     data, feats = _training(panel)
-    data = data.persist()
+    data = data.checkpoint()
     model = boosting.fit_boosted_cox(data.filter(F.col("split") == "train"), feats, n_trees=n_trees)
     return model.transform(data).select("site_code", "date", "split", "margin", "hazard_ratio")
 
@@ -197,7 +200,7 @@ def risk_map_scoring(spark: SparkSession, data_dir: str, n_trees: int = 100, out
     train = data.filter(F.col("split") == "train")
     model = boosting.fit_boosted_cox(train, feats, n_trees=n_trees)
     model.save(spark, f"{out_dir}/model")
-    scored = model.transform(data).persist()
+    scored = model.transform(data).checkpoint()
     test_c = survival.concordance_index(scored.filter(F.col("split") == "test"), risk="margin").first()
     report("risk_map_scoring", test_c_index=test_c["c_index"], comparable=test_c["comparable"])
     hazard = survival.baseline_cum_hazard(scored.filter(F.col("split") == "train"), margin="margin")

@@ -13,8 +13,9 @@ from pyrocast.session import checkpoint_root
 
 
 def _panel33(spark: SparkSession, data_dir: str):
-    pn = site_panel(spark, data_dir, MEASURES).select("site_code", "date", *MEASURES).persist()
-    return pn, located_sites(spark, data_dir, pn).persist()
+    checkpoint_root(spark)
+    pn = site_panel(spark, data_dir, MEASURES).select("site_code", "date", *MEASURES).checkpoint()
+    return pn, located_sites(spark, data_dir, pn).checkpoint()
 
 
 def nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
