@@ -1,0 +1,112 @@
+"""Generic frame steps used across the jobs: column housekeeping, casts,
+filters, recoding, unions and sinks. Each is a thin, lazy DataFrame step."""
+
+from __future__ import annotations
+
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns to align key names between sources."""
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.drop(*names)
+
+
+def drop_by_position(df: DataFrame, positions: list[int]) -> DataFrame:
+    """Drop columns by 0-based ordinal, resolved against the current schema."""
+    gone = {df.columns[i] for i in positions}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in gone])
+
+
+def reorder_columns(df: DataFrame, first: list[str]) -> DataFrame:
+    """Put ``first`` in front, the other columns after them in their order."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+def select_available(df: DataFrame, wanted: list[str]) -> DataFrame:
+    """Keep those wanted columns that exist, in the wanted order."""
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast columns; with ``strict`` a bad value fails the job, otherwise it becomes NULL."""
+    def conv(c: str) -> Column:
+        return F.col(c).cast(types[c]) if strict else F.col(c).try_cast(types[c])
+    return df.select(*[conv(c).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def filter_values(df: DataFrame, column: str, values: list, keep: bool = True) -> DataFrame:
+    """Rows whose ``column`` is (or, with ``keep=False``, is not) in ``values``."""
+    cond = F.col(column).isin(values)
+    return df.filter(cond if keep else ~cond)
+
+
+def drop_null_rows(df: DataFrame, subset: list[str]) -> DataFrame:
+    return df.dropna(subset=subset)
+
+
+def split_complete_rows(df: DataFrame, columns: list[str], flag: str = "is_complete") -> DataFrame:
+    """Flag rows that have every one of ``columns`` (no second pass, one column)."""
+    return df.withColumn(flag, reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns], F.lit(True)))
+
+
+def fill_constant(df: DataFrame, values: dict) -> DataFrame:
+    return df.fillna(values)
+
+
+def recode_values(df: DataFrame, column: str, mapping: dict, default=None, out: str | None = None) -> DataFrame:
+    """Replace listed values; others keep their value, or take ``default`` when given."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    other = F.col(column) if default is None else F.lit(default)
+    return df.withColumn(out or column, F.coalesce(F.try_element_at(m, F.col(column)), other))
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL aligned by column name; missing columns are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def union_distinct_keys(frames: list[DataFrame], column: str) -> DataFrame:
+    """Distinct values of ``column`` across several frames."""
+    return reduce(lambda a, b: a.union(b), [f.select(column) for f in frames]).distinct()
+
+
+def repeat_by_weight(df: DataFrame, weight: str) -> DataFrame:
+    """One row per unit of an integer weight (weighted operators use the weight directly)."""
+    return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int")))).drop("_rep")
+
+
+def preview_rows(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def column_max(df: DataFrame, column: str) -> DataFrame:
+    return df.agg(F.max(column).alias(f"max_{column}"))
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Collapse runs of white space in column names and strip their ends."""
+    return df.toDF(*[re.sub(r"\s+", " ", c).strip() for c in df.columns])
+
+
+def csv_sink(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Headed CSV with a chosen delimiter, replacing earlier output."""
+    df.write.mode("overwrite").options(sep=sep, header=True).csv(path)
+
+
+def json_sink(df: DataFrame, path: str) -> None:
+    """JSON Lines records, replacing earlier output."""
+    df.write.mode("overwrite").json(path)
+
+
+def partitioned_sink(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Written by partition columns; only the partitions present are replaced."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(path))

@@ -241,3 +241,24 @@ def test_delimited_reader_on_small_files(spark, tmp_path):
     assert got == sorted([("1", "2", "3"), ("4", "5", None), ("x;y", 'say "hi"', "10"), ("10", "20", None)])
     assert scan.dropped_line_count() == 1
     assert scan.skipped_files.count() == 0
+
+
+def test_frame_steps(spark, tmp_path):
+    from pyrocast.operators import frame
+    df = spark.createDataFrame([("2A", "1", 2), ("2B", "x", 1), ("06", None, 3)], "region string, n string, w int")
+    assert frame.drop_by_position(df, [1]).columns == ["region", "w"]
+    assert frame.reorder_columns(df, ["w"]).columns == ["w", "region", "n"]
+    assert frame.select_available(df, ["w", "missing", "region"]).columns == ["w", "region"]
+    assert [r[0] for r in frame.cast_columns(df, {"n": "int"}).orderBy("region").select("n").collect()] == [None, 1, None]
+    rec = frame.recode_values(df, "region", {"2A": "2A/2B", "2B": "2A/2B"}).orderBy("region").select("region").collect()
+    assert [r[0] for r in rec] == ["06", "2A/2B", "2A/2B"]
+    assert frame.repeat_by_weight(df, "w").count() == 6
+    flags = frame.split_complete_rows(df, ["region", "n"]).orderBy("region").select("is_complete").collect()
+    assert [r[0] for r in flags] == [False, True, True]
+    u = frame.union_by_name([df.select("region"), df.select("w")])
+    assert u.count() == 6 and set(u.columns) == {"region", "w"}
+    assert frame.normalize_headers(df.toDF(" a  b ", "n", "w")).columns == ["a b", "n", "w"]
+    frame.partitioned_sink(df, str(tmp_path / "p"), ["region"])
+    frame.partitioned_sink(df.filter("region = '06'").withColumn("w", F.lit(9)), str(tmp_path / "p"), ["region"])
+    back = spark.read.parquet(str(tmp_path / "p"))
+    assert back.count() == 3 and back.filter("region = '06'").first()["w"] == 9
