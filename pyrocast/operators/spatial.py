@@ -202,17 +202,18 @@ def neighbour_pairs(points: DataFrame, id_cols: list[str], radius_km: float, rad
     return pairs.filter(F.col("km") <= radius_km).drop("_ccx", "_ccy", "_ccz")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components by alternating large-star and small-star steps
     (Kiveris et al., 2014). ``edges`` has comparable ``src`` and ``dst``
     columns; the result maps every vertex on an edge to the smallest vertex
-    of its component as (``v``, ``root``). Each round is checkpointed."""
+    of its component as (``v``, ``root``). Rounds go on until every vertex
+    points to its root, and each is checkpointed."""
     e = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).filter(
         F.col("hi") != F.col("lo")
     ).distinct()
     checkpoint_root(edges.sparkSession)
     e = e.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Large star: link every larger neighbour to the smallest of the neighbourhood.
         both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
