@@ -200,14 +200,39 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def cut_spans(texts: Texts, words: Words, spans: list[list[dict]]) -> list[str]:
-    """Texts without the given word spans; what stands before and after keeps its white space."""
-    out = []
-    for row, own in enumerate(spans):
-        text, at, kept = texts.text(row), 0, []
-        for span in own:
-            first, last = (int(words.first[row]) + span[k] for k in ("first", "last"))
-            kept.append(text[at: words.starts[first] - texts.offsets[row]])
-            at = words.ends[last] - texts.offsets[row]
-        out.append(b"".join([*kept, text[at:]]).decode())
-    return out
+def cut_spans(texts: Texts, words: Words, row: int, spans: list[tuple[int, int]]) -> str:
+    """A text without the given word spans; what stands before and after them stays as it is."""
+    text, start, at, kept = texts.text(row), texts.offsets[row], 0, []
+    for first, last in spans:
+        kept.append(text[at: words.starts[words.first[row] + first] - start])
+        at = words.ends[words.first[row] + last] - start
+    return b"".join([*kept, text[at:]]).decode()
+
+
+def remove_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5, text_col: str = "text",
+                      item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Cut benchmark passages out of texts; drop rows of which they cover more than ``max_coverage``.
+
+    Coverage is the share of a text's words. Other rows and columns stay as
+    they are, null texts included.
+    """
+    context = docs.sparkSession.sparkContext
+
+    def cut(automaton):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in slices(batch):
+                    words = split_words(texts, ALNUM, lower=True)
+                    total, kept, stay = np.diff(words.first), part.column("text").to_pylist(), []
+                    for row, (spans, _) in enumerate(automaton.value.find(words)):
+                        if spans:
+                            kept[row] = cut_spans(texts, words, row, spans)
+                        stay.append(sum(b - a + 1 for a, b in spans) <= max_coverage * total[row])
+                    cleaned = pa.RecordBatch.from_arrays([part.column("row"), pa.array(kept, pa.string())], ["row", "text"])
+                    yield cleaned.filter(pa.array(stay))
+        return run
+
+    rows = docs.select(F.struct("*").alias("row"), docs[text_col].cast("string").alias("text"))
+    for automaton in item_automata(items, window, item_id_col, item_text_col):
+        rows = rows.mapInArrow(cut(context.broadcast(automaton)), rows.schema)
+    return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

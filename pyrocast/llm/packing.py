@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyrocast.llm.tables import keyed_texts, read_table, store
 from pyrocast.llm.words import slices
 
+#: The vocabulary's file in ``TOKENIZER_DIR``.
+RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE cuts a text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Fraction of a length's pieces that one step of the linear program may place.
@@ -207,5 +209,5 @@ def packed_corpus(spark: SparkSession, data_dir: str, rank_file: str | None = No
 
     ``rank_file`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``.
     """
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     return pack_documents(read_table(spark, data_dir, "documents"), rank_file)
