@@ -1,13 +1,15 @@
 """Near-duplicate texts: a set-similarity self-join over word shingles.
 
-The join is exact. Two sets with a Jaccard similarity of ``t`` share one of
-their rarest shingles (a prefix of about ``1 - t`` of each set), so sets
-connected through such shingles form cells, and only sets of one cell can be
-linked. Within a cell a signature tree finds the links: each node holds the
-OR of its sets' bitmaps and their range of sizes, and a traversal of node
-pairs drops those whose largest possible overlap is too small, or whose
-members are linked already. So copies cost a few comparisons each, not one
-for every pair. A large cell is cut into blocks that are joined block by block.
+The join is exact. Similar sets differ in a bounded number of shingles. Dealt
+into more segments than that by hash, two such sets must have a whole segment
+in common, so sets connected through equal segments form cells, and only sets
+of one cell can be linked. Text that is merely shared hardly ever fills a
+segment, which keeps cells small. Within a cell a signature tree finds the
+links: each node holds the OR of its sets' bitmaps and their range of sizes,
+and a traversal of node pairs drops those whose largest possible overlap is
+too small, or whose members are linked already. So copies cost a few
+comparisons each, not one for every pair. A large cell is cut into blocks that
+are joined block by block.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ from pyrocast.operators.spatial import connected_components
 
 #: Shingles in one block of a cell. A set larger than this is a block of its own.
 BLOCK_SHINGLES = 2_000_000
-#: Frequent shingles that all tasks know. They only order the shingles: more or fewer change speed, not results.
-KNOWN_SHINGLES = 200_000
+#: Ratio of the largest to the smallest size for which sets are dealt into equally many segments.
+SIZE_CLASS = 1.5
+#: One segment is added for so many that may differ, to make up for empty ones.
+SPARE = 5
+#: How often a set is dealt anew if too many segments stay empty.
+ATTEMPTS = 4
 #: Sets below a leaf of the tree, and 64-bit words of a bitmap.
 LEAF, BITMAP = 16, 64
 #: Sets of each block that stand for it when blocks are first linked to each other.
@@ -55,9 +61,58 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(rows[new], np.arange(len(counts) + 1))
 
 
-def shared_needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """The least overlap of a set of ``size`` with any set similar to it."""
-    return -(-percent * size // 100)
+def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
+    """Classes of set sizes up to ``largest``: smallest size, segments, and how many equal segments are certain.
+
+    A pair belongs to the class of its larger set.
+    """
+    out, low = [], 1
+    while low <= largest:
+        following = int(low * SIZE_CLASS) + 1
+        differ = 2 * (following - 1) * (100 - percent) // (100 + percent)
+        certain = 2 + differ // SPARE
+        out.append((low, differ + certain, certain))
+        low = following
+    return out
+
+
+def segment_signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of each set's segments, and the set of each.
+
+    A segment's signature is the hash of the shingles in it. Segments that are
+    empty in both sets of a pair are equal too but have no signature. Sets with
+    so many empty ones that this could matter are dealt again, and those that
+    stay sparse share one more signature.
+    """
+    sizes, out, owners = np.diff(first), [], []
+    for number, (low, segments, certain) in enumerate(classes := size_classes(percent, int(sizes.max(initial=0)) * 100 // percent)):
+        end = classes[number + 1][0] if number + 1 < len(classes) else low * 2
+        # Sets of this class, and smaller ones that can be similar to some set in it.
+        own = np.flatnonzero((100 * sizes >= percent * low) & (sizes < end) & (sizes > 0))
+        if not len(own):
+            continue
+        for attempt in range(ATTEMPTS):
+            salt = np.uint64(ATTEMPTS * number + attempt)
+            row = np.repeat(np.arange(len(own)), sizes[own])
+            token = hashes[np.repeat(first[own] - np.concatenate([[0], np.cumsum(sizes[own])[:-1]]), sizes[own]) + np.arange(len(row))]
+            place = row * segments + (mix(token + salt) % np.uint64(segments)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            place = place[order]
+            begin = np.flatnonzero(np.diff(place, prepend=-1))
+            total = np.add.reduceat(mix(token[order]), begin) if len(begin) else token[:0]
+            out.append(mix(mix((place[begin] % segments).astype(np.uint64)) + salt + total))
+            owners.append(own[place[begin] // segments])
+            filled = np.bincount(place[begin] // segments, minlength=len(own))
+            own = own[segments - filled >= certain]
+        out.append(np.full(len(own), number, np.uint64))
+        owners.append(own)
+    return (np.concatenate(out), np.concatenate(owners)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def set_digests(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of each set as a whole."""
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (1, 2)]
+    return [signed(total[first[1:]] - total[first[:-1]]) for total in sums]
 
 
 class SignatureTree:
@@ -155,12 +210,41 @@ def _links(rows: DataFrame, block: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*block).applyInPandas(lambda b: _link_block(b, percent), f"src {kind}, dst {kind}")
 
 
-def _cells(sets: DataFrame) -> DataFrame:
-    """Sets that share a shingle of their prefixes, directly or through others (``id, cell``)."""
-    tokens = sets.select("id", F.explode("prefix").alias("token"))
-    heads = tokens.groupBy("token").agg(F.min("id").alias("dst"), F.max("id").alias("last")).filter("dst < last")
-    edges = tokens.join(heads, "token").filter("id > dst").select(F.col("id").alias("src"), "dst").distinct()
-    return connected_components(edges).select(F.col("v").alias("id"), F.col("root").alias("cell"))
+def _cells(source: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Sets with equal segments, directly or through others, as ``digest1, cell``."""
+
+    def pairs(key: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbours in a run of equal keys, if they are different sets."""
+        equal = np.flatnonzero((key[1:] == key[:-1]) & (own[1:] != own[:-1]))
+        return own[equal + 1], own[equal]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch):
+                hashes, first = shingle_sets(texts, shingle)
+                signature, row = segment_signatures(hashes, first, percent)
+                key, own = signed(signature), set_digests(hashes, first)[0][row]
+                order = np.lexsort((own, key))
+                key, own = key[order], own[order]
+                # Sets that meet here are linked here; only one of them goes on under the signature.
+                src, dst = pairs(key, own)
+                once = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([key[once], src])), pa.array(np.concatenate([own[once], dst])),
+                                                  pa.array(np.arange(len(once) + len(src)) >= len(once))], ["key", "own", "linked"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = [np.zeros(0, np.int64)] * 2
+        for batch in batches:
+            key, own, linked = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            rest = [np.concatenate([past, now[~linked]]) for past, now in zip(last, (key, own))]
+            found = pairs(*rest)
+            last = [x[-1:] for x in rest]
+            edges = np.unique(np.stack([np.concatenate([found[0], key[linked]]), np.concatenate([found[1], own[linked]])]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["src", "dst"])
+
+    signed_sets = source.select("text").mapInArrow(sign, "key long, own long, linked boolean")
+    edges = signed_sets.repartition("key").sortWithinPartitions("linked", "key", "own").mapInArrow(meet, "src long, dst long")
+    return connected_components(store(edges.distinct(), "set-edges")).select(F.col("v").alias("digest1"), F.col("root").alias("cell"))
 
 
 def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -208,43 +292,19 @@ def linked_texts(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
     """
     source = keyed_texts(docs, id_col, text_col)
     kind = source.schema["id"].dataType.simpleString()
-    context = docs.sparkSession.sparkContext
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices(batch):
-                token, count = np.unique(shingle_sets(texts, shingle)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(token[count > 1])), pa.array(count[count > 1])], ["token", "n"])
-
-    totals = source.select("text").mapInArrow(frequent, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "token").limit(KNOWN_SHINGLES).toPandas().sort_values("token")
-    known = context.broadcast((top["token"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = known.value
         for batch in batches:
             for part, texts in slices(batch):
                 hashes, first = shingle_sets(texts, shingle)
-                sizes = np.diff(first)
-                token = signed(hashes)
-                at = np.minimum(np.searchsorted(common, token), max(len(common) - 1, 0))
-                often = np.where(common[at] == token, counts[at], 0) if len(common) else np.zeros(len(token), np.int64)
-                rows = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.lexsort((hashes, often, rows))
-                place = np.arange(len(rows)) - first[rows]
-                length = np.where(sizes > 0, sizes - shared_needed(sizes, percent) + 1, 0)
-                prefix = token[order][place < length[rows]]
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (1, 2)]
-                digest = [pa.array(signed(s[first[1:]] - s[first[:-1]])) for s in sums]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(prefix))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), *digest, lists], ["id", "n", "digest1", "digest2", "prefix"])
-
-    texts = store(source.mapInArrow(describe, f"id {kind}, n long, digest1 long, digest2 long, prefix array<long>"), "shingle-prefixes")
-    # Equal sets are one set from here on, so groups of exact copies cost nothing.
+                columns = [part.column("id"), pa.array(np.diff(first)), *map(pa.array, set_digests(hashes, first))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", *same])
+
     same = ["n", "digest1", "digest2"]
-    copies = store(texts.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first_id")), "shingle-sets")
-    distinct = texts.join(copies.select(F.col("first_id").alias("id")), "id", "left_semi")
-    cells = store(_cells(distinct), "set-cells")
+    texts = store(source.mapInArrow(describe, f"id {kind}, n long, digest1 long, digest2 long"), "text-sets")
+    # Equal sets are one set from here on, so groups of exact copies cost nothing.
+    copies = store(texts.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first_id")), "distinct-sets")
+    cells = copies.join(_cells(source, shingle, percent), "digest1").select(F.col("first_id").alias("id"), "cell")
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,7 +313,7 @@ def linked_texts(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
                 own = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("cell"), pa.array(np.diff(first)), own], ["id", "cell", "n", "shingles"])
 
-    members = source.join(cells, "id").select("id", "text", "cell").mapInArrow(with_shingles, f"id {kind}, cell {kind}, n long, shingles binary")
+    members = source.join(store(cells, "set-cells"), "id").select("id", "text", "cell").mapInArrow(with_shingles, f"id {kind}, cell long, n long, shingles binary")
     members = store(members, "cell-sets")
     parts = members.groupBy("cell").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).alias("parts"))
     blocks = members.join(parts, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))
