@@ -1,13 +1,12 @@
 """Near-duplicate texts: a set-similarity self-join over word shingles.
 
-The join is exact. Similar sets differ in a bounded number of shingles. Dealt
-into more segments than that by hash, two such sets must have a whole segment
-in common, so sets connected through equal segments form cells, and only sets
-of one cell can be linked. Text that is merely shared hardly ever fills a
-segment, which keeps cells small. Within a cell a signature tree finds the
-links: each node holds the OR of its sets' bitmaps and their range of sizes,
-and a traversal of node pairs drops those whose largest possible overlap is
-too small, or whose members are linked already. So copies cost a few
+Sets that agree in a band of min-hashes form cells. Bands are so many that a
+pair of exactly the wanted similarity shares none once in ten billion times,
+while texts that merely quote the same passage hardly ever share one, which
+keeps cells small. Within a cell a signature tree finds all links by exact
+comparison: each node holds the OR of its sets' bitmaps and their range of
+sizes, and a traversal of node pairs drops those whose largest possible overlap
+is too small, or whose members are linked already. So copies cost a few
 comparisons each, not one for every pair. A large cell is cut into blocks that
 are joined block by block.
 """
@@ -28,12 +27,8 @@ from pyrocast.operators.spatial import connected_components
 
 #: Shingles in one block of a cell. A set larger than this is a block of its own.
 BLOCK_SHINGLES = 2_000_000
-#: Ratio of the largest to the smallest size for which sets are dealt into equally many segments.
-SIZE_CLASS = 1.5
-#: One segment is added for so many that may differ, to make up for empty ones.
-SPARE = 5
-#: How often a set is dealt anew if too many segments stay empty.
-ATTEMPTS = 4
+#: A pair of similarity s shares no band with probability (1 - s ** BAND) ** BANDS.
+BANDS, BAND = 60, 5
 #: Sets below a leaf of the tree, and 64-bit words of a bitmap.
 LEAF, BITMAP = 16, 64
 #: Sets of each block that stand for it when blocks are first linked to each other.
@@ -61,52 +56,16 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(rows[new], np.arange(len(counts) + 1))
 
 
-def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """Classes of set sizes up to ``largest``: smallest size, segments, and how many equal segments are certain.
-
-    A pair belongs to the class of its larger set.
-    """
-    out, low = [], 1
-    while low <= largest:
-        following = int(low * SIZE_CLASS) + 1
-        differ = 2 * (following - 1) * (100 - percent) // (100 + percent)
-        certain = 2 + differ // SPARE
-        out.append((low, differ + certain, certain))
-        low = following
-    return out
-
-
-def segment_signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each set's segments, and the set of each.
-
-    A segment's signature is the hash of the shingles in it. Segments that are
-    empty in both sets of a pair are equal too but have no signature. Sets with
-    so many empty ones that this could matter are dealt again, and those that
-    stay sparse share one more signature.
-    """
-    sizes, out, owners = np.diff(first), [], []
-    for number, (low, segments, certain) in enumerate(classes := size_classes(percent, int(sizes.max(initial=0)) * 100 // percent)):
-        end = classes[number + 1][0] if number + 1 < len(classes) else low * 2
-        # Sets of this class, and smaller ones that can be similar to some set in it.
-        own = np.flatnonzero((100 * sizes >= percent * low) & (sizes < end) & (sizes > 0))
-        if not len(own):
-            continue
-        for attempt in range(ATTEMPTS):
-            salt = np.uint64(ATTEMPTS * number + attempt)
-            row = np.repeat(np.arange(len(own)), sizes[own])
-            token = hashes[np.repeat(first[own] - np.concatenate([[0], np.cumsum(sizes[own])[:-1]]), sizes[own]) + np.arange(len(row))]
-            place = row * segments + (mix(token + salt) % np.uint64(segments)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            place = place[order]
-            begin = np.flatnonzero(np.diff(place, prepend=-1))
-            total = np.add.reduceat(mix(token[order]), begin) if len(begin) else token[:0]
-            out.append(mix(mix((place[begin] % segments).astype(np.uint64)) + salt + total))
-            owners.append(own[place[begin] // segments])
-            filled = np.bincount(place[begin] // segments, minlength=len(own))
-            own = own[segments - filled >= certain]
-        out.append(np.full(len(own), number, np.uint64))
-        owners.append(own)
-    return (np.concatenate(out), np.concatenate(owners)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def band_signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of each non-empty set's bands of min-hashes, and the set of each."""
+    full = np.flatnonzero(np.diff(first))
+    if not len(full):
+        return np.zeros(0, np.uint64), full
+    factors = mix(np.arange(1, BANDS * BAND + 1, dtype=np.uint64)) | np.uint64(1)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(full), axis=1)
+    for i, factor in enumerate(factors):
+        bands[i // BAND] = mix(bands[i // BAND] + np.minimum.reduceat(hashes * factor, first[full]))
+    return bands.ravel(), np.tile(full, BANDS)
 
 
 def set_digests(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -210,8 +169,8 @@ def _links(rows: DataFrame, block: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*block).applyInPandas(lambda b: _link_block(b, percent), f"src {kind}, dst {kind}")
 
 
-def _cells(source: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Sets with equal segments, directly or through others, as ``digest1, cell``."""
+def _cells(source: DataFrame, shingle: int) -> DataFrame:
+    """Sets with equal bands, directly or through others, as ``digest1, cell``."""
 
     def pairs(key: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Neighbours in a run of equal keys, if they are different sets."""
@@ -222,7 +181,7 @@ def _cells(source: DataFrame, shingle: int, percent: int) -> DataFrame:
         for batch in batches:
             for _, texts in slices(batch):
                 hashes, first = shingle_sets(texts, shingle)
-                signature, row = segment_signatures(hashes, first, percent)
+                signature, row = band_signatures(hashes, first)
                 key, own = signed(signature), set_digests(hashes, first)[0][row]
                 order = np.lexsort((own, key))
                 key, own = key[order], own[order]
@@ -304,7 +263,7 @@ def linked_texts(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
     texts = store(source.mapInArrow(describe, f"id {kind}, n long, digest1 long, digest2 long"), "text-sets")
     # Equal sets are one set from here on, so groups of exact copies cost nothing.
     copies = store(texts.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first_id")), "distinct-sets")
-    cells = copies.join(_cells(source, shingle, percent), "digest1").select(F.col("first_id").alias("id"), "cell")
+    cells = copies.join(_cells(source, shingle), "digest1").select(F.col("first_id").alias("id"), "cell")
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
