@@ -272,7 +272,8 @@ def linked_texts(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: s
                 own = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("cell"), pa.array(np.diff(first)), own], ["id", "cell", "n", "shingles"])
 
-    members = source.join(store(cells, "set-cells"), "id").select("id", "text", "cell").mapInArrow(with_shingles, f"id {kind}, cell long, n long, shingles binary")
+    # A merge join moves texts in the same way at every size of corpus.
+    members = source.join(store(cells, "set-cells").hint("merge"), "id").select("id", "text", "cell").mapInArrow(with_shingles, f"id {kind}, cell long, n long, shingles binary")
     members = store(members, "cell-sets")
     parts = members.groupBy("cell").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).alias("parts"))
     blocks = members.join(parts, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")))

@@ -111,9 +111,11 @@ def _best_cut(seen: pd.DataFrame) -> float | None:
 def fit_sampler(source: DataFrame, labelled: DataFrame, temperature: float = TEMPERATURE, seed: int = 17) -> tuple[Sampler, DataFrame]:
     """Fit on ``id, text`` and the labelled texts; also returns the stored log-weight of every id."""
     labelled = store(labelled.filter("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")), "labelled-texts")
-    ratio = ngram_model(labelled.filter("label = 1")) - ngram_model(source)
+    # The cut must suit texts that the model of good texts has not seen, so a third of the labels only serves for that.
+    counted = F.pmod(F.xxhash64("text"), F.lit(3)) > 0
+    ratio = ngram_model(labelled.filter("label = 1").filter(counted)) - ngram_model(source)
     weights = store(log_weights(source, ratio).drop("text"), "log-weights")
-    cut = _best_cut(log_weights(labelled, ratio).groupBy(_scale("log_weight").alias("step"), "label").count().toPandas())
+    cut = _best_cut(log_weights(labelled.filter(~counted), ratio).groupBy(_scale("log_weight").alias("step"), "label").count().toPandas())
     sampler = Sampler(ratio, None, temperature, seed)
     if cut is not None:
         size = weights.agg(F.count("*").alias("all"), F.count_if(_scale("log_weight") < F.lit(cut)).alias("bad")).first()
@@ -145,7 +147,7 @@ def keep_good_texts(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with a quality label, as ``text, label``."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "label")
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:

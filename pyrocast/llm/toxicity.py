@@ -159,6 +159,6 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     def held_out(doc_id: str) -> Column:
         return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
-    labelled = docs.select("doc_id", "text").join(labels.filter(~held_out("doc_id")), "doc_id").select("text", "label")
+    labelled = docs.select("doc_id", "text").join(labels.filter(~held_out("doc_id")).hint("merge"), "doc_id").select("text", "label")
     return toxicity_scores(docs, store(labelled, "labelled-texts")).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
