@@ -7,7 +7,7 @@ adaptive execution broadcast them, and fall back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyrocast.functions.columns import (
@@ -149,3 +149,26 @@ def weather_with_communes(clean: DataFrame, communes: DataFrame, measures: list[
     return clean.join(dim, "site_code", "left").select(
         "station_id", "date", "site_code", "commune_name", "lat", "lon", *measures
     )
+
+
+def spelling_key(name: str) -> Column:
+    """A name without case, accents, white space at its ends and kinds of apostrophe."""
+    plain = F.translate(F.lower(name), "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ\u2019\u2018`´", "aaaaaaceeeeiiiinooooouuuuyy''''")
+    return F.regexp_replace(plain, r"(?U)^\s+|\s+$", "")
+
+
+def recover_communes(fires: DataFrame, communes: DataFrame) -> DataFrame:
+    """Fill missing commune codes of fires from commune name and department.
+
+    ``match`` says whether a code was given, recovered, ambiguous (several
+    communes of the department have the name) or unmatched. Columns besides
+    ``region``, ``site_code`` and ``match`` stay."""
+    names = communes.groupBy(F.col("region").alias("_region"), spelling_key("commune_name").alias("_name")).agg(
+        F.min("site_code").alias("_code"), F.max("site_code").alias("_other"))
+    padded = F.when(F.length("region") == 1, F.lpad("region", 2, "0")).otherwise(F.col("region"))
+    fires = fires.withColumn("region", padded).withColumn("_key", F.nullif(spelling_key("site_name"), F.lit("")))
+    joined = fires.join(names, F.col("site_code").isNull() & (F.col("region") == F.col("_region")) & (F.col("_key") == F.col("_name")), "left")
+    match = (F.when(F.col("site_code").isNotNull(), "given").when(F.col("_code").isNull(), "unmatched")
+             .when(F.col("_code") == F.col("_other"), "recovered").otherwise("ambiguous"))
+    code = F.when(F.col("match") == "recovered", F.col("_code")).otherwise(F.col("site_code"))
+    return joined.withColumn("match", match).withColumn("site_code", code).drop("_region", "_name", "_code", "_other", "_key")

@@ -163,7 +163,8 @@ def cox_ph_fit(target: DataFrame, covariate: str, max_iter: int = 50, tol: float
     Each step is one distributed aggregation by duration of ``exp(b x)``,
     ``x exp(b x)`` and ``x^2 exp(b x)``; the risk-set sums over that small
     table and the scalar update run on the driver. The covariate is centred
-    first, which leaves the coefficient and the likelihood unchanged."""
+    first, which leaves the coefficient and the likelihood unchanged. Raises
+    RuntimeError if ``max_iter`` steps do not bring the step below ``tol``."""
     data = target.filter(F.col(covariate).isNotNull()).select(
         F.col("duration").cast("long").alias("t"), F.col("event").cast("int").alias("e"), F.col(covariate).cast("double").alias("x")
     )
@@ -203,7 +204,7 @@ def cox_ph_fit(target: DataFrame, covariate: str, max_iter: int = 50, tol: float
         new_beta = beta + step
         new_ll, new_grad, new_hess = moments(new_beta)
         halvings = 0
-        while new_ll < ll - 1e-12 and halvings < 30:
+        while new_ll < ll - 1e-12 * max(1.0, abs(ll)) and halvings < 30:
             step /= 2
             new_beta = beta + step
             new_ll, new_grad, new_hess = moments(new_beta)
@@ -211,6 +212,9 @@ def cox_ph_fit(target: DataFrame, covariate: str, max_iter: int = 50, tol: float
         beta, ll, grad, hess = new_beta, new_ll, new_grad, new_hess
         if abs(step) < tol:
             break
+    else:
+        cells.unpersist()
+        raise RuntimeError(f"the Cox model did not converge in {max_iter} steps")
     cells.unpersist()
     se = 1.0 / math.sqrt(-hess) if hess < 0 else None
     return {"coef": beta, "se": se, "log_likelihood": ll, "rows": rows, "events": events}

@@ -61,8 +61,9 @@ def located_sites(spark: SparkSession, data_dir: str, panel_df: DataFrame) -> Da
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet. With partition columns, only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite)."""
-    w = df.write.mode("overwrite")
+    present in ``df`` are replaced (dynamic partition overwrite), and rows are
+    gathered by partition first, which avoids many small files."""
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)

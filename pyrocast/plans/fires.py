@@ -269,3 +269,18 @@ def facility_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_decimal("latitude").alias("lat"), parse_decimal("longitude").alias("lon"),
         facility_category("facility_name").alias("category"),
     ).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def fire_commune_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fire log with commune codes recovered from names.
+
+    Writes the log, the records left without a code for review, and the number
+    of records per kind of match."""
+    records = fire_records(spark, data_dir, columns=["region", "site_code", "site_name"])
+    recovered = clean.recover_communes(records, read_table(spark, data_dir, "communes"))
+    path = work_path(spark, "fire_communes")
+    write_parquet(recovered, f"{path}/log")
+    log = reload(spark, f"{path}/log", recovered)
+    write_parquet(log.filter("match in ('ambiguous', 'unmatched')"), f"{path}/review")
+    write_parquet(log.groupBy("match").count(), f"{path}/report")
+    return log.select("fire_id", "region", "site_code", "match")

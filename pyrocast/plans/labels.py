@@ -3,7 +3,7 @@ distributions of the fire counter."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.columns import CORE_MEASURES, seeded_unit
@@ -223,10 +223,9 @@ FROM lab GROUP BY 1"""
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows with and without an observed future fire, and their shares."""
-    lab = labelled_panel(spark, data_dir)
-    counts = lab.groupBy("event_observed").agg(F.count(F.lit(1)).alias("rows"))
-    total = lab.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.crossJoin(total).select("event_observed", "rows", (F.col("rows") / F.col("_all")).alias("share"))
+    counts = labelled_panel(spark, data_dir).groupBy("event_observed").agg(F.count(F.lit(1)).alias("rows"))
+    # The window spans the two counts, not the panel.
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
 def assign_split(df: DataFrame, keys: list[str], test_fraction: float = 0.3, seed: int = 42) -> DataFrame:

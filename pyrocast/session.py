@@ -15,13 +15,14 @@ log = logging.getLogger("pyrocast")
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is
-    created and registered, so later ``checkpoint()`` calls work too.
+    When a local session has none, a fresh folder is created and registered, so later ``checkpoint()`` calls work too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pyrocast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

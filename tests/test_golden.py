@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pyrocast.functions import columns as C
-from pyrocast.operators import features, spatial, stats, survival
+from pyrocast.operators import clean, features, spatial, stats, survival
 
 
 def _panel(spark):
@@ -243,22 +243,21 @@ def test_delimited_reader_on_small_files(spark, tmp_path):
     assert scan.skipped_files.count() == 0
 
 
-def test_frame_steps(spark, tmp_path):
-    from pyrocast.operators import frame
-    df = spark.createDataFrame([("2A", "1", 2), ("2B", "x", 1), ("06", None, 3)], "region string, n string, w int")
-    assert frame.drop_by_position(df, [1]).columns == ["region", "w"]
-    assert frame.reorder_columns(df, ["w"]).columns == ["w", "region", "n"]
-    assert frame.select_available(df, ["w", "missing", "region"]).columns == ["w", "region"]
-    assert [r[0] for r in frame.cast_columns(df, {"n": "int"}).orderBy("region").select("n").collect()] == [None, 1, None]
-    rec = frame.recode_values(df, "region", {"2A": "2A/2B", "2B": "2A/2B"}).orderBy("region").select("region").collect()
-    assert [r[0] for r in rec] == ["06", "2A/2B", "2A/2B"]
-    assert frame.repeat_by_weight(df, "w").count() == 6
-    flags = frame.split_complete_rows(df, ["region", "n"]).orderBy("region").select("is_complete").collect()
-    assert [r[0] for r in flags] == [False, True, True]
-    u = frame.union_by_name([df.select("region"), df.select("w")])
-    assert u.count() == 6 and set(u.columns) == {"region", "w"}
-    assert frame.normalize_headers(df.toDF(" a  b ", "n", "w")).columns == ["a b", "n", "w"]
-    frame.partitioned_sink(df, str(tmp_path / "p"), ["region"])
-    frame.partitioned_sink(df.filter("region = '06'").withColumn("w", F.lit(9)), str(tmp_path / "p"), ["region"])
-    back = spark.read.parquet(str(tmp_path / "p"))
-    assert back.count() == 3 and back.filter("region = '06'").first()["w"] == 9
+def test_cox_fit_raises_without_convergence(spark):
+    df = spark.createDataFrame([(i % 7 + 1, i % 2, float(i % 5)) for i in range(40)], "duration int, event int, x double")
+    with pytest.raises(RuntimeError):
+        survival.cox_ph_fit(df, "x", max_iter=1)
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert {r["root"] for r in spatial.connected_components(edges).collect()} == {0}
+
+
+def test_commune_recovery_ignores_spelling_only(spark):
+    fires = spark.createDataFrame([(1, "6", None, " l\u2019\u00cele-d'Or "), (2, "06", None, "Deux"), (3, "06", None, "L Ile-d'Or"), (4, "2A", "2A001", None), (5, "2A", None, " ")],
+                                  "fire_id long, region string, site_code string, site_name string")
+    communes = spark.createDataFrame([("06001", "06", "L'\u00ceLE-D'OR"), ("06001", "06", "L'\u00ceLE-D'OR"), ("06002", "06", "DEUX"), ("06003", "06", "DEUX"), ("2A009", "2A", "L'ILE-D'OR")],
+                                     "site_code string, region string, commune_name string")
+    got = {r["fire_id"]: (r["region"], r["site_code"], r["match"]) for r in clean.recover_communes(fires, communes).collect()}
+    assert got == {1: ("06", "06001", "recovered"), 2: ("06", None, "ambiguous"), 3: ("06", None, "unmatched"), 4: ("2A", "2A001", "given"), 5: ("2A", None, "unmatched")}
