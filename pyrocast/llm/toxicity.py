@@ -90,7 +90,8 @@ def count_words(labelled: DataFrame) -> ClassModels:
                 yield pa.RecordBatch.from_arrays([pa.array(once >> 1), pa.array((once & 1).astype(np.int32))], ["pair", "label"])
 
     counted = labelled.mapInArrow(pairs, "pair long, label int").distinct()
-    slots = counted.groupBy((F.col("pair") % (1 << WORD_BITS)).alias("slot"), "label").count().toPandas()
+    slots = counted.groupBy((F.col("pair") % (1 << WORD_BITS)).cast("int").alias("slot"), F.col("label").cast("byte").alias("label")).agg(
+        F.count("*").cast("float").alias("count")).toPandas()
     places = np.zeros((2, 1 << WORD_BITS), np.float32)
     places[slots["label"], slots["slot"]] = slots["count"]
     return ClassModels(places)
