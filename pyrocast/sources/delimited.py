@@ -72,6 +72,11 @@ class DelimitedScan:
     def dropped_line_count(self) -> int:
         return self.long_lines.count()
 
+    def write_side_tables(self, folder: str) -> None:
+        """Write what the rows leave out: ``skipped_files`` and ``long_lines``."""
+        self.skipped_files.write.parquet(f"{folder}/skipped_files")
+        self.long_lines.write.parquet(f"{folder}/long_lines")
+
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], skip_lines: int = 0,
                    delimiters: list[str] | None = None) -> DelimitedScan:

@@ -1,26 +1,28 @@
-"""Incremental ingestion: a Structured Streaming read of landed delivery files,
-merged into a partitioned Parquet table by key, the latest version winning.
-
-Each micro-batch is reduced to one row per key, then merged only with the
-partitions of the target it touches: those partitions are read, combined
-with the batch, reduced again, stored as a checkpoint (so the read finishes
-before the write begins) and written back with dynamic partition overwrite.
-The merge keeps, per key, the row with the greatest (order column, values),
-so applying a batch twice changes nothing: a restart from the streaming
-checkpoint that replays the last batch neither loses nor doubles rows.
+"""Incremental ingestion: a Structured Streaming read of landed delivery files
+into a table that holds the latest row of each key.
+
+The table is a folder that only ever gains sub-folders:
+
+- ``batch-N-*`` holds the rows of micro-batch N, one per key;
+- ``snapshot-N-*`` holds the merged rows of all batches up to N;
+- ``_stream`` is the stream's checkpoint, kept here because the batch numbers
+  belong to it.
+
+A sub-folder counts once Spark has put its ``_SUCCESS`` mark there, the last
+step of a write. A stop at any moment therefore leaves the earlier rows as they
+were, and the restarted stream repeats the batch that was cut off. A batch
+costs one write of its own rows, however large the table has grown.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pyrocast.session import checkpoint_root
-
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per key: the greatest (order, other columns), so equal orders
@@ -30,45 +32,58 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)
 
 
-def _read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def merge_batch(batch: DataFrame, target_path: str, keys: list[str], order: str, partition_by: list[str]) -> None:
-    """Merge one batch of typed rows into the target table."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    rows = latest_per_key(batch, keys, order)
-    touched = rows.select(*partition_by).distinct().collect()
-    if not touched:
-        return
-    existing = _read_target(spark, target_path, rows.schema)
-    if existing is not None:
-        conds = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(r[c])) for c in partition_by]) for r in touched]
-        old = existing.filter(reduce(lambda a, b: a | b, conds)).select(*rows.columns)
-        rows = latest_per_key(old.unionByName(rows), keys, order)
-    merged = rows.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target_path))
+def _complete(spark: SparkSession, table: str, kind: str) -> dict[int, str]:
+    """Finished sub-folders of one kind by batch number."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{kind}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [mark.getPath().getParent() for mark in found]
+    return {int(folder.getName().split("-")[1]): folder.toString() for folder in folders}
+
+
+def _new_folder(table: str, kind: str, batch_id: int) -> str:
+    return f"{table}/{kind}-{batch_id}-{uuid.uuid4().hex[:12]}"
+
+
+def append_batch(rows: DataFrame, batch_id: int, table: str, keys: list[str], order: str) -> None:
+    """Add one micro-batch; a repeat of a batch that was already added changes nothing."""
+    if batch_id not in _complete(rows.sparkSession, table, "batch"):
+        latest_per_key(rows, keys, order).write.parquet(_new_folder(table, "batch", batch_id))
+
+
+def current_rows(spark: SparkSession, table: str, keys: list[str], order: str) -> DataFrame:
+    """The latest row of each key: the last snapshot merged with the batches after it."""
+    snapshots, batches = _complete(spark, table, "snapshot"), _complete(spark, table, "batch")
+    last = max(snapshots, default=-1)
+    newer = [path for batch_id, path in batches.items() if batch_id > last]
+    if not newer and not snapshots:
+        raise FileNotFoundError(f"no delivery has been ingested into {table}")
+    if not newer:
+        return spark.read.parquet(snapshots[last])
+    base = [snapshots[last]] if snapshots else []
+    return latest_per_key(spark.read.parquet(*base, *newer), keys, order)
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], order: str, cluster_by: list[str]) -> None:
+    """Write a snapshot, so that later reads need not merge the batches so far.
+
+    Rows are laid out by ``cluster_by``, which lets filters on those columns skip files. Run it on a schedule of its
+    own; older folders stay until the owner of the table removes them."""
+    last = max(_complete(spark, table, "batch"), default=-1)
+    if last > max(_complete(spark, table, "snapshot"), default=-1):
+        rows = current_rows(spark, table, keys, order)
+        rows.repartitionByRange(*cluster_by, *keys).write.parquet(_new_folder(table, "snapshot", last))
 
 
 def run_upsert_stream(spark: SparkSession, source_path: str, source_schema: StructType, prepare: Callable[[DataFrame], DataFrame],
-                      target_path: str, checkpoint_path: str, keys: list[str], order: str, partition_by: list[str],
-                      max_files_per_trigger: int = 1) -> None:
-    """Process every delivery file now present under ``source_path`` (a folder
-    or glob) and stop; rerunning with the same checkpoint picks up only files
-    that arrived since."""
+                      table: str, keys: list[str], order: str, max_files_per_trigger: int = 1) -> None:
+    """Add every delivery file now present under ``source_path`` (a folder or
+    glob) and stop; a later run picks up only files that arrived since."""
     stream = (spark.readStream.schema(source_schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(prepare(batch), target_path, keys, order, partition_by)
+        append_batch(prepare(batch), batch_id, table, keys, order)
 
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{table}/_stream")
          .trigger(availableNow=True).start())
     q.awaitTermination()
