@@ -25,6 +25,8 @@ from pyrocast.llm.words import ALNUM, NOT_SPACE, Texts, mix, slices, split_words
 BUCKET_BITS = 14
 #: How much chance the sample has: 1 draws in proportion to the weights, near 0 takes the largest.
 TEMPERATURE = 0.1
+#: Labels used to fit, about; more of them are thinned out evenly. Their ids then fit in a broadcast.
+MAX_LABELS = 200_000
 
 
 def ngram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -144,10 +146,16 @@ def keep_good_texts(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     return log_weights(rows, sampler.ratio).filter(sampler.kept()).select("row.*")
 
 
-def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with a quality label, as ``text, label``."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "label")
+def labelled_texts(spark: SparkSession, data_dir: str, max_labels: int = MAX_LABELS) -> DataFrame:
+    """Documents with a quality label, as ``text, label``, for about ``max_labels`` labels at most.
+
+    Which labels are taken depends on the document's id only. Texts without a
+    label are not shuffled.
+    """
+    labels = read_table(spark, data_dir, "labels").filter("quality in (0, 1)").select("doc_id", F.col("quality").alias("label")).distinct()
+    share = min(1.0, max_labels / max(labels.count(), 1))
+    taken = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("text", "label")
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
