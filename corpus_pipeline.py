@@ -21,15 +21,27 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space only."""
-    kept = exact_dedup.equal_texts(docs).filter("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one of the documents that differ in white space only.
+
+    Ids may be null or repeated, so a row is known by its id and text together.
+    """
+    owner = F.coalesce("id", F.lit(-1)).alias("owner")
+    kept = exact_dedup.equal_texts(docs).filter("kept").select(owner, "text_sha256")
+    rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"), exact_dedup.text_digest(docs["text"]).alias("text_sha256"))
+    # A merge join moves texts in the same way at every size of corpus.
+    stay = rows.select("row", owner, "text_sha256").join(kept.hint("merge"), ["owner", "text_sha256"], "left_semi")
+    return stay.dropDuplicates(["owner", "text_sha256"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    kept = near_duplicates.linked_texts(docs).filter("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group.
+
+    Equal texts are gone by now, so a text's hash tells rows apart, also those
+    whose id is null or repeated.
+    """
+    rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"), F.xxhash64(docs["text"]).alias("text_id"))
+    kept = near_duplicates.linked_texts(rows, id_col="text_id").filter("id = component_id").select(F.col("id").alias("text_id"))
+    return rows.select("row", "text_id").join(kept.hint("merge"), "text_id", "left_semi").select("row.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

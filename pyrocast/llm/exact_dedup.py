@@ -47,6 +47,15 @@ def bucket_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[D
     return local.select("slot", bucket.alias("bucket")), depth
 
 
+def _normal(text: Column) -> Column:
+    return F.regexp_replace(text, r"[ \t-\r]+", "")
+
+
+def text_digest(text: Column) -> Column:
+    """The SHA-256 digest that texts share if they differ in white space only (null text: empty)."""
+    return F.sha2(_normal(F.coalesce(text, F.lit(""))), 256)
+
+
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """For every row, the row of the same text that stays.
 
@@ -57,7 +66,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     other. Returns ``id, keep_id, group_size, kept, text_sha256``.
     """
     texts = keyed_texts(docs, id_col, text_col).select(
-        "id", F.length("text").alias("n_chars"), F.regexp_replace("text", r"[ \t-\r]+", "").alias("normal"))
+        "id", F.length("text").alias("n_chars"), _normal(F.col("text")).alias("normal"))
     texts = texts.withColumn("key", F.xxhash64("normal"))
     # The longest text first, then the smallest id, as one number that a hash aggregate can keep.
     rank = (F.col("n_chars").cast("decimal(10,0)") * F.expr(f"{_ID_SPAN}BD")).cast("decimal(38,0)") - F.col("id").cast("decimal(20,0)")
