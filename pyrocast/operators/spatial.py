@@ -4,7 +4,7 @@ density clustering, all as joins on grid cells.
 Points are placed on the unit sphere and bucketed into cubic cells. Two
 points within chord distance ``s`` lie in the same or adjacent cells of side
 ``s`` (27 cells in 3-D), which holds at the poles and across the date line.
-No step compares all pairs.
+Nearby points are compared first; only what no smaller cell settles meets all points.
 
 Exact k-nearest search runs level by level with cells growing in size. At a
 level, a query is settled when its k-th nearest candidate lies inside the
@@ -69,6 +69,9 @@ def k_nearest(queries: DataFrame, points: DataFrame, k: int, query_id: list[str]
     p = points.select(F.col(point_id).alias("_pid"), *keys, F.col("lat").alias("_plat"), F.col("lon").alias("_plon")).filter(
         F.col("_plat").isNotNull() & F.col("_plon").isNotNull()
     )
+    if not keys:
+        # With fewer points than asked for, a query is settled once it has met them all.
+        k = min(k, max(p.limit(k).count(), 1))
     side = 2 * math.sin(base_km / radius / 2)
     results = []
     checkpoint_root(queries.sparkSession)

@@ -12,43 +12,44 @@ from pyrocast.plans.fires import fire_location_frequency
 from pyrocast.session import checkpoint_root
 
 
-def _panel33(spark: SparkSession, data_dir: str):
+def _stored_panel(spark: SparkSession, data_dir: str, measures: list[str] = MEASURES):
+    """The panel with ``measures`` only, and its located sites."""
     checkpoint_root(spark)
-    pn = site_panel(spark, data_dir, MEASURES).select("site_code", "date", *MEASURES).checkpoint()
+    pn = site_panel(spark, data_dir, measures).select("site_code", "date", *measures).checkpoint()
     return pn, located_sites(spark, data_dir, pn).checkpoint()
 
 
 def nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every located site, the closest site with a row complete in all 33 measures."""
-    pn, sites = _panel33(spark, data_dir)
+    pn, sites = _stored_panel(spark, data_dir)
     return spatial.nearest_site(pn, sites, MEASURES)
 
 
 def k_nearest_sites(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every located site, its ``k`` nearest donor sites."""
-    pn, sites = _panel33(spark, data_dir)
+    pn, sites = _stored_panel(spark, data_dir)
     return spatial.k_nearest_sites(pn, sites, MEASURES, k)
 
 
 def impute_knn_same_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Missing measures filled from the first of the 5 nearest donor sites
     with a complete row on the same day."""
-    pn, sites = _panel33(spark, data_dir)
+    pn, sites = _stored_panel(spark, data_dir)
     return spatial.impute_knn_same_day(pn, sites, MEASURES, k)
 
 
 def impute_nearest_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rain, temperatures, wind and humidity filled from the nearest
     site with those five that day, at any distance."""
-    pn, sites = _panel33(spark, data_dir)
-    return spatial.impute_nearest_unbounded(pn.select("site_code", "date", *FILL_MEASURES), sites, FILL_MEASURES, FILL_MEASURES)
+    pn, sites = _stored_panel(spark, data_dir, FILL_MEASURES)
+    return spatial.impute_nearest_unbounded(pn, sites, FILL_MEASURES, FILL_MEASURES)
 
 
 def impute_nearest_any_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rain, temperatures, wind and humidity filled from the nearest
     donor site's earliest complete row."""
-    pn, sites = _panel33(spark, data_dir)
-    out = spatial.impute_nearest_any_day(pn.select("site_code", "date", *FILL_MEASURES), sites, FILL_MEASURES, FILL_MEASURES)
+    pn, sites = _stored_panel(spark, data_dir, FILL_MEASURES)
+    out = spatial.impute_nearest_any_day(pn, sites, FILL_MEASURES, FILL_MEASURES)
     return out.select("site_code", "date", "donor_site", "donor_date", *FILL_MEASURES)
 
 

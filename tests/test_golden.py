@@ -261,3 +261,12 @@ def test_commune_recovery_ignores_spelling_only(spark):
                                      "site_code string, region string, commune_name string")
     got = {r["fire_id"]: (r["region"], r["site_code"], r["match"]) for r in clean.recover_communes(fires, communes).collect()}
     assert got == {1: ("06", "06001", "recovered"), 2: ("06", None, "ambiguous"), 3: ("06", None, "unmatched"), 4: ("2A", "2A001", "given"), 5: ("2A", None, "unmatched")}
+
+
+def test_k_nearest_with_fewer_points_than_asked_for(spark):
+    queries = spark.createDataFrame([(1, 42.0, 9.0), (2, -42.0, -171.0)], "qid int, lat double, lon double")
+    points = spark.createDataFrame([("a", 42.1, 9.0), ("b", 43.0, 9.0)], "pid string, lat double, lon double")
+    got = {(r["qid"], r["rank"]): r["pid"] for r in spatial.k_nearest(queries, points, 5, ["qid"], "pid").collect()}
+    # The second query lies opposite the first, so its order is the reverse.
+    assert got == {(1, 1): "a", (1, 2): "b", (2, 1): "b", (2, 2): "a"}
+    assert spatial.k_nearest(queries, points.filter("pid = 'c'"), 5, ["qid"], "pid").isEmpty()
