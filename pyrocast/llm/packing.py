@@ -199,15 +199,21 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Tokenise, cut and pack whole documents (columns ``doc_id`` and ``text``)."""
-    pieces = store(token_pieces(docs, rank_file, capacity, end_id), "token-pieces")
-    return pack(pieces, capacity).withColumnRenamed("id", "doc_id")
+    """Tokenise, cut and pack whole documents (columns ``doc_id`` and ``text``).
+
+    Each piece comes with its token ``ids``, ``sequence_id`` and ``offset``.
+    """
+    pieces = token_pieces(docs, rank_file, capacity, end_id, keep_ids=True)
+    pieces = store(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    # Most pieces are of one length, so the ids stay out of the numbering by length and join its result.
+    placed = pack(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("row", "ids").hint("merge"), "row").drop("row").withColumnRenamed("id", "doc_id")
 
 
 def packed_corpus(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Every piece of the documents table with its place in a 1024-token sequence.
+    """Every piece of the documents table with its place in a 1024-token sequence and a checksum of its token ids.
 
     ``rank_file`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return pack_documents(read_table(spark, data_dir, "documents"), rank_file)
+    return pack_documents(read_table(spark, data_dir, "documents"), rank_file).drop("ids")

@@ -57,6 +57,17 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark):
     assert packing.pack(pieces.limit(0), 16).count() == 0
 
 
+def test_packed_documents_hold_their_token_ids(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
+    texts = ["one two three " * 9, "four", "four", None]
+    docs = spark.createDataFrame([(i // 2, text) for i, text in enumerate(texts)], "doc_id int, text string")
+    with open(ranks, "rb") as f:
+        encode = packing.load_encoder(f.read()).encode_ordinary
+    rows = packing.pack_documents(docs, ranks, 64).collect()
+    assert sorted(r["ids"] for r in rows) == sorted([*encode(text or ""), 2] for text in texts)
+    assert all(r["length"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in rows)
+
+
 def test_packing_plan_is_close_to_the_bound():
     rng = random.Random(2)
     histogram = Counter(rng.randint(1, 127) for _ in range(20_000))
