@@ -2,10 +2,11 @@
 
 How many pieces there are of each length decides the packing, so the plan is
 made on that histogram alone (at most one number per length): a configuration
-linear program, whose variables are ways to fill one sequence. Multiplicative
-weights price the lengths, a knapsack dynamic program finds the best-priced
-way to fill a sequence, and the fractional solution is rounded down; the few
-pieces left over are placed best-fit. Spark then gives every piece its place.
+linear program, whose variables are ways to fill one sequence. It starts from a
+greedy plan. As long as that is not near the program's bound, the simplex method
+prices the lengths and a knapsack dynamic program finds better ways to fill a
+sequence. The fractional solution is rounded down and the few pieces left over
+are placed best-fit. Spark then gives every piece its place.
 """
 
 from __future__ import annotations
@@ -27,11 +28,9 @@ from pyrocast.llm.words import slices
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE cuts a text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Fraction of a length's pieces that one step of the linear program may place.
-STEP = 0.5
-#: How fast a length's weight falls as its pieces are placed.
-RATE = 0.01
-#: Long pieces are worth more than their size, since short ones fit in later.
+#: The linear program is solved when its value is within this share of the lower bound.
+GAP = 0.002
+#: To the greedy plan, long pieces are worth more than their size, since short ones fit in later.
 LONG_BONUS = 0.3
 #: Rows that share one numbering group.
 GROUP_ROWS = 100_000
@@ -85,25 +84,103 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
     return source.mapInArrow(cut, schema)
 
 
-def _best_filling(prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The unbounded knapsack: how many pieces of each length (index + 1) fill a sequence at the best price."""
-    lengths = np.flatnonzero(prices > 0) + 1
+def _best_choices(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unbounded knapsack: for every room, the best worth of a filling and a length in it (0: one place stays empty).
+
+    ``prices`` holds those of lengths 1 to ``capacity``; lengths without a positive price are not used.
+    """
     worth, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    values = prices[lengths - 1]
-    fits = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
+        total = worth[room - 1:: -1] + prices[:room]
+        best = int(total.argmax())
         worth[room] = worth[room - 1]
-        if fits[room]:
-            total = worth[room - lengths[: fits[room]]] + values[: fits[room]]
-            best = int(total.argmax())
-            if total[best] > worth[room]:
-                worth[room], choice[room] = total[best], lengths[best]
-    counts, room = np.zeros(capacity, np.int64), capacity
-    while room > 0:
-        if choice[room]:
-            counts[choice[room] - 1] += 1
-        room -= choice[room] or 1
-    return counts
+        if prices[best] > 0 and total[best] > worth[room]:
+            worth[room], choice[room] = total[best], best + 1
+    return worth, choice
+
+
+def _fillings(choice: np.ndarray, rooms: np.ndarray) -> np.ndarray:
+    """How many pieces of each length (index + 1) fill each of the rooms best."""
+    counts, rooms = np.zeros((len(rooms), len(choice)), np.int64), rooms.copy()
+    while len(at := np.flatnonzero(rooms)):
+        length = choice[rooms[at]]
+        counts[at, length] += 1
+        rooms[at] -= np.maximum(length, 1)
+    return counts[:, 1:]
+
+
+def _greedy_plan(lengths: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """One filling for each length, how often it is used (a fraction), and the order in which lengths run out.
+
+    Every filling is used until a length runs out, which later ones do without.
+    The fillings are therefore independent, as the simplex method needs them.
+    """
+    size = lengths / capacity
+    prices, worth = np.zeros(capacity), size * (1 + LONG_BONUS * size)
+    prices[lengths - 1] = worth
+    fillings, times, left = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths)), wanted.astype(float)
+    order = []
+    for _ in lengths:
+        filling = _fillings(_best_choices(prices, capacity)[1], np.array([capacity]))[0, lengths - 1]
+        used = np.flatnonzero(filling)
+        lasts = left[used] / filling[used]
+        out = used[lasts.argmin()]
+        fillings[out], times[out] = filling, lasts.min()
+        left = np.maximum(left - times[out] * filling, 0)
+        prices[lengths[out] - 1] = 0
+        order.append(int(out))
+    return fillings, times, order
+
+
+def _product(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``matrix @ vector`` on one thread: threads of the BLAS library can hang in a process that has forked, as Spark's has."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+def _exchange(inverse: np.ndarray, change: np.ndarray, out: int) -> None:
+    """Update an inverse after column ``out`` of its matrix gave way to one that is ``change`` in terms of the old columns."""
+    row = inverse[out] / change[out]
+    inverse -= np.outer(change, row)
+    inverse[out] = row
+
+
+def fractional_plan(lengths: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fillings (pieces of each of ``lengths``), how often each is used, and a lower bound of the sequences needed.
+
+    Together the fillings hold ``wanted`` pieces. Their number of sequences is
+    within ``GAP`` of the bound, or the least there is.
+    """
+    fillings, times, order = _greedy_plan(lengths, wanted, capacity)
+    bound = float(lengths @ wanted) / capacity
+    if times.sum() <= bound * (1 + GAP):
+        return fillings, times, bound
+    # Amounts that differ a little keep the method from going round in circles.
+    amounts = wanted * (1 + 1e-7 * np.random.default_rng(0).random(len(wanted)))
+    inverse = np.eye(len(lengths))
+    for out in order[::-1]:
+        _exchange(inverse, _product(inverse, fillings[out]), out)
+    times, found = np.maximum(_product(inverse, amounts), 0), fillings[:0]
+    while times.sum() > bound * (1 + GAP):
+        value = inverse.sum(0)
+        gain = _product(found, value)
+        if not len(gain) or gain.max() < 1 + GAP / 2:
+            prices = np.zeros(capacity)
+            prices[lengths - 1] = np.maximum(value, 0)
+            worth, choice = _best_choices(prices, capacity)
+            bound = max(bound, float(prices[lengths - 1] @ wanted) / worth[-1])
+            # The best filling that holds a length, for every length.
+            found = _fillings(choice, capacity - lengths)[:, lengths - 1] + np.eye(len(lengths))
+            gain = _product(found, value)
+            if gain.max() < 1 + 1e-9:
+                break
+        new = found[gain.argmax()]
+        change = _product(inverse, new)
+        lasts = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
+        out = int(lasts.argmin())
+        fillings[out] = new
+        _exchange(inverse, change, out)
+        times = np.maximum(_product(inverse, amounts), 0)
+    return fillings, times, bound
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -112,27 +189,22 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[dict[
     Together they hold exactly the pieces of ``histogram``. The plan's size is
     bounded by the number of lengths, not by the number of pieces.
     """
-    wanted = np.zeros(capacity, np.int64)
+    left = np.zeros(capacity, np.int64)
     for length, count in histogram.items():
-        wanted[length - 1] = count
-    plan = [({capacity: 1}, int(wanted[-1]))] if wanted[-1] else []
-    wanted[-1] = 0
-    # Lengths with a piece or two would only be rounded away.
-    open_share = np.where(wanted * STEP >= 1, 1.0, 0.0)
-    sizes = np.arange(1, capacity + 1) / capacity
-    worth, weights = sizes * (1 + LONG_BONUS * sizes), np.ones(capacity)
-    placed = np.zeros(capacity, np.int64)
-    while open_share.any():
-        filling = _best_filling(np.where(open_share > 0, worth * weights, 0), capacity)
-        used = np.flatnonzero(filling)
-        times = np.minimum(open_share[used], STEP) * wanted[used] / filling[used]
-        share = times.min() * filling[used] / wanted[used]
-        open_share[used] = np.where(open_share[used] - share < 1e-9, 0, open_share[used] - share)
-        weights[used] *= np.exp(-RATE * share)
-        if whole := int(times.min() + 1e-9):
-            plan.append(({int(i) + 1: int(filling[i]) for i in used}, whole))
-            placed += filling * whole
-    return plan + _best_fit(wanted - placed, capacity)
+        left[length - 1] = count
+    plan = [({capacity: 1}, int(left[-1]))] if left[-1] else []
+    left[-1] = 0
+    # A length's only piece would just be rounded away.
+    lengths = np.flatnonzero(left > 1) + 1
+    if len(lengths):
+        fillings, times, _ = fractional_plan(lengths, left[lengths - 1], capacity)
+        for filling, often in zip(fillings.astype(np.int64), times):
+            used = np.flatnonzero(filling)
+            at = lengths[used] - 1
+            if whole := min(int(often + 1e-3), int((left[at] // filling[used]).min())):
+                plan.append(({int(i) + 1: int(n) for i, n in zip(at, filling[used])}, whole))
+                left[at] -= filling[used] * whole
+    return plan + _best_fit(left, capacity)
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:

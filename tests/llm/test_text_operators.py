@@ -80,6 +80,19 @@ def test_packing_plan_is_close_to_the_bound():
     assert sum(times for _, times in plan) <= 1.01 * sum(length * n for length, n in histogram.items()) / 128
 
 
+def test_packing_plan_of_two_lengths_wastes_no_sequence():
+    plan = packing.plan_sequences({520: 10_000, 256: 10_000}, 1024)
+    assert plan == [({256: 1, 520: 1}, 10_000)]
+
+
+def test_packing_plan_of_frequent_lengths_is_close_to_the_bound():
+    histogram = Counter({length: 40 + length % 7 for length in range(1, 128)}) + Counter({65: 9_000, 32: 9_000})
+    lengths = np.array(sorted(histogram))
+    _, times, bound = packing.fractional_plan(lengths, np.array([histogram[n] for n in lengths.tolist()]), 128)
+    assert times.sum() <= (1 + packing.GAP) * bound * (1 + 1e-6)
+    assert sum(times for _, times in packing.plan_sequences(histogram, 128)) <= 1.01 * bound
+
+
 @pytest.mark.parametrize("bucket_keys", [5, 50_000])
 def test_equal_texts(spark, bucket_keys):
     docs = random_texts(3, "ab", 4) + [(500, "a  b"), (501, "a   b"), (499, "a\t\tb ")]
