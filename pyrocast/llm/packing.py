@@ -12,9 +12,11 @@ are placed best-fit. Spark then gives every piece its place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +38,19 @@ LONG_BONUS = 0.3
 GROUP_ROWS = 100_000
 
 
-def load_encoder(ranks: bytes):
-    """A tokenizer from the content of a rank file (token in base 64, then its id)."""
+def added_tokens(rank_file: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, such as an end mark, from the vocabulary's JSON file beside its rank file."""
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
+def load_encoder(ranks: bytes, added: dict[str, int]) -> Callable[[str], list[int]]:
+    """A function from text to token ids, from the content of a rank file (token in base 64, then its id) and added tokens."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens={})
+    encoding = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False,
@@ -52,8 +61,10 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
     that all pieces but the first are full. A null or empty text is the end id
     alone. Repeated rows and ids, null ids included, are documents of their
     own. Returns ``id, piece, start, length, ids_crc32`` and, on request,
-    the ``ids`` themselves. ``rank_file`` is read once, by the driver.
+    the ``ids`` themselves. ``rank_file`` and the JSON file beside it are read
+    once, by the driver.
     """
+    added = added_tokens(rank_file)
     with open(rank_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     source = keyed_texts(docs, id_col, text_col)
@@ -63,7 +74,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
 
-        encode = load_encoder(ranks.value).encode_ordinary
+        encode = load_encoder(ranks.value, added)
         for batch in batches:
             for part, _ in slices(batch):
                 rows, places, ids = [], [], []

@@ -38,7 +38,7 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark):
     pieces = packing.token_pieces(frame(spark, docs), ranks, 16, keep_ids=True).persist()
     rows = packing.pack(pieces, 16).collect()
     with open(ranks, "rb") as f:
-        encode = packing.load_encoder(f.read()).encode_ordinary
+        encode = packing.load_encoder(f.read(), packing.added_tokens(ranks))
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["id"], []).append(r)
@@ -62,12 +62,18 @@ def test_packed_documents_hold_their_token_ids(spark):
     texts = ["one two three " * 9, "four", "four", None]
     docs = spark.createDataFrame([(i // 2, text) for i, text in enumerate(texts)], "doc_id int, text string")
     with open(ranks, "rb") as f:
-        encode = packing.load_encoder(f.read()).encode_ordinary
+        encode = packing.load_encoder(f.read(), packing.added_tokens(ranks))
     rows = packing.pack_documents(docs, ranks, 64).collect()
     assert sorted(r["ids"] for r in rows) == sorted([*encode(text or ""), 2] for text in texts)
     assert all(r["length"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in rows)
 
 
+def test_end_marks_within_texts_are_one_token(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
+    docs = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id int, text string")
+    assert packing.token_pieces(docs, ranks, keep_ids=True).first()["ids"] == [64, 220, 50256, 275, 2]
+
+
 def test_packing_plan_is_close_to_the_bound():
     rng = random.Random(2)
     histogram = Counter(rng.randint(1, 127) for _ in range(20_000))
