@@ -9,12 +9,12 @@ item are walked; anything else cannot hold a match.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pyrocast.llm.tables import keyed_texts, read_table
 from pyrocast.llm.words import ALNUM, Texts, Words, slices, split_words
@@ -22,7 +22,7 @@ from pyrocast.llm.words import ALNUM, Texts, Words, slices, split_words
 #: Words of items in one automaton; more items are matched part by part.
 PART_WORDS = 1_000_000
 
-FOUND = "n_words long, spans array<struct<first:long,last:long>>, items array<string>"
+FOUND = "spans array<struct<first:long,last:long>>, items array<string>"
 
 
 class ItemAutomaton:
@@ -156,6 +156,50 @@ def item_automata(items: DataFrame, window: int, id_col: str, text_col: str) ->
     return [ItemAutomaton(part, window) for part in parts]
 
 
+def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words in as few spans as possible, in reading order."""
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            first, last = merged[-1][0], max(merged.pop()[1], last)
+        merged.append((first, last))
+    return merged
+
+
+def _all_spans(part: pa.RecordBatch, words: Words, automaton: ItemAutomaton) -> list[tuple[list[tuple[int, int]], list[str]]]:
+    """What an automaton finds in each row, together with what earlier ones found there."""
+    found = automaton.find(words)
+    if "spans" not in part.schema.names:
+        return found
+    earlier = zip(part.column("spans").to_pylist(), part.column("items").to_pylist())
+    return [(merge_spans([(s["first"], s["last"]) for s in before] + spans), sorted(names + items))
+            for (before, names), (spans, items) in zip(earlier, found)]
+
+
+def _span_columns(found: list[tuple[list[tuple[int, int]], list[str]]]) -> list[pa.Array]:
+    fields = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+    spans = [[{"first": a, "last": b} for a, b in spans] for spans, _ in found]
+    return [pa.array(spans, fields), pa.array([items for _, items in found], pa.list_(pa.string()))]
+
+
+def _earlier_spans(rows: DataFrame, automata: list[ItemAutomaton]) -> DataFrame:
+    """Add ``spans`` and ``items`` of these automata to rows with a ``text``, which stays whole for the next one."""
+    columns = rows.columns
+    schema = StructType([*rows.schema.fields, *StructType.fromDDL(FOUND).fields])
+
+    def scan(automaton):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in slices(batch):
+                    found = _all_spans(part, split_words(texts, ALNUM, lower=True), automaton.value)
+                    yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], *_span_columns(found)], [*columns, "spans", "items"])
+        return run
+
+    for automaton in automata:
+        rows = rows.mapInArrow(scan(rows.sparkSession.sparkContext.broadcast(automaton)), schema)
+    return rows
+
+
 def benchmark_spans(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
                     item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Where each document repeats ``window`` consecutive words of an item.
@@ -166,29 +210,20 @@ def benchmark_spans(docs: DataFrame, items: DataFrame, window: int = 10, id_col:
     null or empty text has no words, an item without words never matches, and
     no items give no spans. Ids are taken as text for items; documents that
     repeat an id each give a row. The items are test sets, which the driver
-    reads whole; the documents are scanned once for each million item words.
+    reads whole; the documents are matched once for each million item words.
     """
-    source = keyed_texts(docs, id_col, text_col)
-    context = docs.sparkSession.sparkContext
-    schema = f"id {source.schema['id'].dataType.simpleString()}, {FOUND}"
-    fields = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+    automata = item_automata(items, window, item_id_col, item_text_col)
+    source = _earlier_spans(keyed_texts(docs, id_col, text_col), automata[:-1])
+    automaton = docs.sparkSession.sparkContext.broadcast(automata[-1])
 
-    def scan(automaton):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part, texts in slices(batch):
-                    words = split_words(texts, ALNUM, lower=True)
-                    spans, found = zip(*automaton.value.find(words))
-                    spans = [[{"first": a, "last": b} for a, b in s] for s in spans]
-                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(words.first)), pa.array(spans, fields), pa.array(found, pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
-        return run
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                words = split_words(texts, ALNUM, lower=True)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(words.first)), *_span_columns(_all_spans(part, words, automaton.value))],
+                                                 ["id", "n_words", "spans", "items"])
 
-    parts = [source.mapInArrow(scan(context.broadcast(a)), schema) for a in item_automata(items, window, item_id_col, item_text_col)]
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.unionByName, parts).groupBy("id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, n_words long, {FOUND}")
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,23 +251,22 @@ def remove_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, max_c
     Coverage is the share of a text's words. Other rows and columns stay as
     they are, null texts included.
     """
-    context = docs.sparkSession.sparkContext
-
-    def cut(automaton):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part, texts in slices(batch):
-                    words = split_words(texts, ALNUM, lower=True)
-                    total, kept, stay = np.diff(words.first), part.column("text").to_pylist(), []
-                    for row, (spans, _) in enumerate(automaton.value.find(words)):
-                        if spans:
-                            kept[row] = cut_spans(texts, words, row, spans)
-                        stay.append(sum(b - a + 1 for a, b in spans) <= max_coverage * total[row])
-                    cleaned = pa.RecordBatch.from_arrays([part.column("row"), pa.array(kept, pa.string())], ["row", "text"])
-                    yield cleaned.filter(pa.array(stay))
-        return run
-
+    automata = item_automata(items, window, item_id_col, item_text_col)
     rows = docs.select(F.struct("*").alias("row"), docs[text_col].cast("string").alias("text"))
-    for automaton in item_automata(items, window, item_id_col, item_text_col):
-        rows = rows.mapInArrow(cut(context.broadcast(automaton)), rows.schema)
+    schema = rows.schema
+    automaton = docs.sparkSession.sparkContext.broadcast(automata[-1])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                words = split_words(texts, ALNUM, lower=True)
+                total, kept, stay = np.diff(words.first), part.column("text").to_pylist(), []
+                for row, (spans, _) in enumerate(_all_spans(part, words, automaton.value)):
+                    if spans:
+                        kept[row] = cut_spans(texts, words, row, spans)
+                    stay.append(sum(b - a + 1 for a, b in spans) <= max_coverage * total[row])
+                cleaned = pa.RecordBatch.from_arrays([part.column("row"), pa.array(kept, pa.string())], ["row", "text"])
+                yield cleaned.filter(pa.array(stay))
+
+    rows = _earlier_spans(rows, automata[:-1]).mapInArrow(cut, schema)
     return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -184,6 +184,20 @@ def test_benchmark_passages_are_cut_out(spark):
     assert {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmarks(docs, items, 3).collect()} == {1: "Keep this, ! And this.", 3: None}
 
 
+@pytest.mark.parametrize("part_words", [1_000_000, 4])
+def test_benchmarks_in_several_parts_count_together(spark, monkeypatch, part_words):
+    monkeypatch.setattr(decontaminate, "PART_WORDS", part_words)
+    items = spark.createDataFrame([(1, "a b c d"), (2, "c d e f"), (3, "p q r")], "item_id int, text string")
+    texts = [(1, "a b c d 1 2 3 p q r 4 5"), (1, "1 2 3 4 5 6 7 a b c d e f 8"), (None, "p q r 1 2 3"), (None, "x"), (2, None)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    rows = decontaminate.benchmark_spans(docs, items, 3).collect()
+    assert sorted((r["n_words"], [tuple(s) for s in r["spans"]], r["items"]) for r in rows) == [
+        (0, [], []), (1, [], []), (6, [(0, 2)], ["3"]), (12, [(0, 3), (7, 9)], ["1", "3"]), (14, [(7, 12)], ["1", "2"])]
+    kept = decontaminate.remove_benchmarks(docs, items, 3).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted(
+        [(1, "1 2 3 4 5 6 7  8"), (None, " 1 2 3"), (None, "x"), (2, None)], key=str)
+
+
 def test_piece_counts_are_greedy():
     rng = random.Random(1)
     for _ in range(100):
