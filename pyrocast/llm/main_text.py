@@ -23,6 +23,8 @@ from pyrocast.llm.tables import read_table
 
 #: Elements whose text is never shown as text.
 HIDDEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "select", "button", "iframe", "object", "svg", "canvas"}
+#: Elements that can stand in a head; any other ends it, since pages may leave out its end tag.
+IN_HEAD = {"head", "title", "base", "basefont", "bgsound", "link", "meta", "style", "script", "noscript", "noframes", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"} | VOID - {"hr"}
@@ -56,6 +58,8 @@ class PageReader(HTMLParser):
         self.new_run = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -72,6 +76,12 @@ class PageReader(HTMLParser):
         self.open.append((tag, len(self.blocks) - 1))
         self.new_run = True
 
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        while self.open[-1][0] == "head":
+            self.open.pop()
+            self.new_run = True
+
     def _end_open(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless an element of ``within`` holds it off."""
         for at in range(len(self.open) - 1, 0, -1):
@@ -84,6 +94,8 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -93,6 +105,8 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if any(tag in HIDDEN for tag, _ in self.open):
             return
         block = self.open[-1][1]

@@ -220,6 +220,9 @@ def test_main_text():
             '<p>First  line<br><p><b>second</b> one</article><div class="comments"><p>I disagree.</p></div><footer>&copy; us</footer>')
     assert model.main_text(page) == "Head & more\nFirst line\nsecond one"
     assert model.main_text("") == ""
+    assert model.main_text(page.replace("</head>", "")) == "Head & more\nFirst line\nsecond one"
+    assert model.main_text(page.replace("</head><body>", "")) == "Head & more\nFirst line\nsecond one"
+    assert model.main_text(page.replace("<h1>", '<svg class="icon"/><h1>')) == "Head & more\nFirst line\nsecond one"
 
 
 def test_labels_of_held_out_texts_are_found(spark):
