@@ -110,6 +110,25 @@ def trailing_mean(panel: DataFrame, value: str = "etpgrille", rows: int = 7, out
     return panel.withColumn(out, F.avg(value).over(_w(site, date).rowsBetween(-(rows - 1), 0)))
 
 
+def trailing_means(panel: DataFrame, measures: list[str], widths: list[int], site: str = "site_code", date: str = "date",
+                   places: int = 6) -> DataFrame:
+    """``<measure>_past<width>``: the mean of the non-null values over the row
+    and its ``width - 1`` predecessors, from running sums, so the cost does not
+    grow with the width. Rounding hides the sums' last digits."""
+    w = _w(site, date)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    df, helpers = panel, []
+    for m in measures:
+        total, known = f"_{m}_total", f"_{m}_known"
+        df = df.withColumn(total, F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(run)).withColumn(known, F.count(m).over(run))
+        helpers += [total, known]
+        for wd in widths:
+            n = F.col(known) - F.coalesce(F.lag(known, wd).over(w), F.lit(0))
+            value = (F.col(total) - F.coalesce(F.lag(total, wd).over(w), F.lit(0.0))) / F.when(n > 0, n)
+            df = df.withColumn(f"{m}_past{wd}", F.round(value, places))
+    return df.drop(*helpers)
+
+
 def centered_moving_average(df: DataFrame, value: str, width: int, out: str,
                             site: str = "site_code", date: str = "date", places: int = 2) -> DataFrame:
     """Centred mean over ``width`` rows, ends padded with the edge values.

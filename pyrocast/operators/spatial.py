@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyrocast.functions.columns import EARTH_RADIUS_KM, haversine_km, unit_vector
 from pyrocast.session import checkpoint_root
 
+# Sites lie tens of kilometres apart: starting with cells this wide settles most searches at once.
+SITE_CELL_KM = 150.0
+DONOR_BLOCKS = (4, 32, 256)
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
@@ -125,14 +128,47 @@ def donor_sites(panel: DataFrame, sites: DataFrame, measures: list[str]) -> Data
 def nearest_site(panel: DataFrame, sites: DataFrame, measures: list[str]) -> DataFrame:
     """For every located site, the nearest donor site (itself when it is one)."""
     donors = donor_sites(panel, sites, measures)
-    nn = k_nearest(sites, donors, 1, ["site_code"], "donor_site")
+    nn = k_nearest(sites, donors, 1, ["site_code"], "donor_site", base_km=SITE_CELL_KM)
     return nn.select("site_code", F.col("donor_site").alias("nearest_site"), "km")
 
 
 def k_nearest_sites(panel: DataFrame, sites: DataFrame, measures: list[str], k: int = 5) -> DataFrame:
     """For every located site, its ``k`` nearest donor sites ranked by distance."""
     donors = donor_sites(panel, sites, measures)
-    return k_nearest(sites, donors, k, ["site_code"], "donor_site").select("site_code", "rank", "donor_site", "km")
+    return k_nearest(sites, donors, k, ["site_code"], "donor_site", base_km=SITE_CELL_KM).select("site_code", "rank", "donor_site", "km")
+
+
+def nearest_on_day(rows: DataFrame, donors: DataFrame, sites: DataFrame, blocks: tuple[int, ...] = DONOR_BLOCKS) -> DataFrame:
+    """For each of ``rows`` (site_code, date), the nearest site with a row in
+    ``donors`` (donor_site, date) on that date: ``donor_site`` and ``km``.
+
+    Distances are between sites, not between site-days: each site's donors are
+    ranked once and read in widening blocks. Most rows find theirs among the
+    first few; only what is left looks further down the list, which in the
+    last block holds every donor. Rows without a donor that day are absent."""
+    loc = sites.select("site_code", "lat", "lon")
+    checkpoint_root(rows.sparkSession)
+    donors = donors.checkpoint()
+    points = donors.select("donor_site").distinct().join(loc.withColumnRenamed("site_code", "donor_site"), "donor_site").checkpoint()
+    total = points.count()
+    pending = rows.select("site_code", "date").join(loc.select("site_code"), "site_code", "left_semi").checkpoint()
+    found, seen = [], 0
+    for width in sorted({min(b, total) for b in blocks} | {total}):
+        asking = loc.join(pending.select("site_code").distinct(), "site_code", "left_semi")
+        ranks = k_nearest(asking, points, width, ["site_code"], "donor_site", base_km=SITE_CELL_KM).filter(F.col("rank") > seen)
+        best = pending.join(ranks, "site_code").join(donors, ["donor_site", "date"]).groupBy("site_code", "date").agg(
+            F.min_by(F.struct("donor_site", "km"), "rank").alias("_b")
+        ).select("site_code", "date", "_b.donor_site", "_b.km").checkpoint()
+        found.append(best)
+        if width < total:
+            pending = pending.join(best, ["site_code", "date"], "left_anti").checkpoint()
+            if pending.isEmpty():
+                break
+        seen = width
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def _fill(panel: DataFrame, donor_rows: DataFrame, measures: list[str], fill: list[str], extra: list[str]) -> DataFrame:
@@ -166,13 +202,10 @@ def impute_nearest_unbounded(panel: DataFrame, sites: DataFrame, measures: list[
     """Fill NULLs among ``fill`` from the nearest site, at any distance, whose
     row on the same date has all of ``fill``.
 
-    This is a nearest-neighbour search per date: the rows to fill are queries
-    and the complete rows of that date are the points."""
+    Complete rows donate; the nearest one of each date is found by ``nearest_on_day``."""
     full = complete(fill)
-    loc = sites.select("site_code", "lat", "lon")
-    needy = panel.filter(~full).select("site_code", "date").join(loc, "site_code")
-    donors = panel.filter(full).select("site_code", "date").join(loc, "site_code").withColumnRenamed("site_code", "donor_site")
-    nn = k_nearest(needy, donors, 1, ["site_code", "date"], "donor_site", keys=["date"])
+    donors = panel.filter(full).select(F.col("site_code").alias("donor_site"), "date")
+    nn = nearest_on_day(panel.filter(~full), donors, sites)
     vals = panel.filter(full).select(F.col("site_code").alias("donor_site"), "date", *[F.col(m).alias(f"d_{m}") for m in fill])
     best = nn.select("site_code", "date", "donor_site").join(vals, ["donor_site", "date"])
     return _fill(panel, best, measures, fill, ["donor_site"])
@@ -183,7 +216,7 @@ def impute_nearest_any_day(panel: DataFrame, sites: DataFrame, measures: list[st
     complete in ``fill``, whatever its date."""
     full = complete(fill)
     donors = donor_sites(panel, sites, fill)
-    nn = k_nearest(sites, donors, 1, ["site_code"], "donor_site")
+    nn = k_nearest(sites, donors, 1, ["site_code"], "donor_site", base_km=SITE_CELL_KM)
     first = panel.filter(full).groupBy(F.col("site_code").alias("donor_site")).agg(
         F.min_by(F.struct("date", *fill), "date").alias("_r")
     ).select("donor_site", F.col("_r.date").alias("donor_date"), *[F.col(f"_r.{m}").alias(f"d_{m}") for m in fill])

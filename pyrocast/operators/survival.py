@@ -8,9 +8,11 @@ tables, never the rows, reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyrocast.functions.columns import bin_index
@@ -117,8 +119,9 @@ def concordance_index(scored: DataFrame, risk: str = "risk", duration: str = "du
     qs = [i / buckets for i in range(1, buckets)]
     bounds = cells.agg(F.percentile_approx("risk", qs, 10000)).first()[0] or []
     bounds = sorted(set(float(b) for b in bounds))
-    bucket = bin_index("risk", bounds)
-    per_bit = cells.withColumn("bucket", bucket).select(
+    # The search over all bounds is long code: store its result instead of repeating it inside the aggregations.
+    cells = cells.withColumn("bucket", bin_index("risk", bounds)).checkpoint()
+    per_bit = cells.select(
         "risk", "bucket", "n_all", "n_ev", "key", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b")
     ).select(
         "b", "risk", "bucket",
@@ -218,3 +221,78 @@ def cox_ph_fit(target: DataFrame, covariate: str, max_iter: int = 50, tol: float
     cells.unpersist()
     se = 1.0 / math.sqrt(-hess) if hess < 0 else None
     return {"coef": beta, "se": se, "log_likelihood": ll, "rows": rows, "events": events}
+
+
+def linear_margin(coefficients: dict[str, float]) -> Column:
+    """The log hazard ratio of a linear Cox model."""
+    return F.aggregate(F.array(*[F.col(c) * F.lit(b) for c, b in coefficients.items()] or [F.lit(0.0)]), F.lit(0.0), lambda a, b: a + b)
+
+
+def linear_cox_fit(target: DataFrame, covariates: list[str], max_iter: int = 50, tol: float = 1e-9) -> dict:
+    """Linear Cox model with many covariates by Newton's method on the Breslow
+    partial likelihood, without penalty.
+
+    A step needs two passes over the rows. The first sums ``exp(bx)`` and
+    ``x exp(bx)`` by duration; sums over the risk sets follow from that small
+    table. The second adds up the weighted products of the covariates, each row
+    weighted by ``exp(bx)`` and the hazard met during its time at risk. Rows need
+    all covariates; constant ones are left out. Where covariates depend on each
+    other, the shortest step is taken. Raises RuntimeError without convergence."""
+    spread = target.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(covariates)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(covariates)]).first()
+    names = [c for i, c in enumerate(covariates) if spread[f"lo{i}"] is not None and spread[f"lo{i}"] < spread[f"hi{i}"]]
+    checkpoint_root(target.sparkSession)
+    data = target.select(F.col("duration").cast("long").alias("t"), F.col("event").cast("double").alias("e"),
+                         F.array(*[F.col(c).cast("double") for c in names]).alias("x")).checkpoint()
+    k = len(names)
+
+    def rows_of(pdf: pd.DataFrame) -> np.ndarray:
+        return np.array(pdf["x"].tolist(), float).reshape(len(pdf), k)
+
+    def by_duration(beta: np.ndarray) -> np.ndarray:
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                x = rows_of(pdf)
+                w = np.exp(x @ beta)
+                cells = np.column_stack([w, x * w[:, None], pdf["e"], x * pdf["e"].to_numpy()[:, None]])
+                out = pd.DataFrame(cells).groupby(pdf["t"].to_numpy()).sum()
+                yield pd.DataFrame({"t": np.repeat(out.index, out.shape[1]), "i": np.tile(np.arange(out.shape[1]), len(out)), "v": out.to_numpy().ravel()})
+        parts = data.mapInPandas(sums, "t bigint, i int, v double").groupBy("t", "i").agg(F.sum("v").alias("v")).toPandas()
+        return parts.pivot(index="t", columns="i", values="v").to_numpy()[::-1]
+
+    def products(beta: np.ndarray, times: np.ndarray, hazard: np.ndarray) -> np.ndarray:
+        def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros((k, k))
+            for pdf in batches:
+                x = rows_of(pdf)
+                met = np.searchsorted(times, pdf["t"].to_numpy(), side="right")
+                total += x.T @ (x * (np.exp(x @ beta) * np.append(0.0, hazard)[met])[:, None])
+            yield pd.DataFrame({"i": np.arange(k * k), "v": total.ravel()})
+        parts = data.mapInPandas(gram, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")
+        return parts["v"].to_numpy().reshape(k, k)
+
+    def moments(beta: np.ndarray):
+        table = by_duration(beta)
+        risk = np.cumsum(table[:, :k + 1], axis=0)
+        events, covariate_sum = table[:, k + 1], table[:, k + 2:].sum(axis=0)
+        return risk, events, float(beta @ covariate_sum - (events[events > 0] * np.log(risk[events > 0, 0])).sum()), covariate_sum
+
+    beta = np.zeros(k)
+    if k == 0 or data.filter("e > 0").isEmpty():
+        return {"coefficients": dict.fromkeys(names, 0.0), "log_likelihood": None}
+    times = np.sort(data.select("t").distinct().toPandas()["t"].to_numpy())
+    risk, events, likelihood, covariate_sum = moments(beta)
+    for _ in range(max_iter):
+        mean = risk[:, 1:] / risk[:, :1]
+        gradient = covariate_sum - (events[:, None] * mean).sum(axis=0)
+        hazard = np.cumsum((events / risk[:, 0])[::-1])
+        information = products(beta, times, hazard) - (mean * events[:, None]).T @ mean
+        step = np.linalg.lstsq(information, gradient, rcond=1e-10)[0]
+        while True:
+            risk, events, new, covariate_sum = moments(beta + step)
+            if new >= likelihood - 1e-9 * abs(likelihood) or np.abs(step).max() < tol:
+                break
+            step = step / 2
+        beta, likelihood = beta + step, new
+        if np.abs(step).max() < tol:
+            return {"coefficients": dict(zip(names, map(float, beta))), "log_likelihood": likelihood}
+    raise RuntimeError(f"the Cox model did not converge in {max_iter} steps")

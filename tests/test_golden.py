@@ -116,10 +116,13 @@ def test_concordance_matches_pair_count(spark):
 
 def test_cox_gradient_at_zero(spark):
     from pyrocast.operators import boosting
-    df = _target(spark).withColumn("f", F.lit(0.0))
-    gh = boosting.gradients(df, spark).orderBy("duration", F.desc("event")).collect()
-    assert [round(r["g"], 6) for r in gh] == [-0.8, -0.55, 0.45, -0.05, 0.95]
-    assert [round(r["h"], 6) for r in gh] == [0.16, 0.3475, 0.3475, 0.5975, 0.5975]
+    df = _target(spark).orderBy("duration", F.desc("event")).toPandas()
+    duration, event = df["duration"].to_numpy(), df["event"].to_numpy().astype(float)
+    days = df.groupby("duration")["event"].agg(["size", "sum"])
+    terms = boosting.risk_terms(days.index.to_numpy(), days["size"].to_numpy(), days["sum"].to_numpy())
+    g, h = boosting.gradients(duration, event, 0 * event, terms)
+    assert g.round(6).tolist() == [-0.8, -0.55, 0.45, -0.05, 0.95]
+    assert h.round(6).tolist() == [0.16, 0.3475, 0.3475, 0.5975, 0.5975]
 
 
 def test_cox_ph_recovers_a_planted_effect(spark):
