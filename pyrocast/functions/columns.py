@@ -113,6 +113,28 @@ def compact_date(c: str | Column) -> Column:
     return F.try_to_date(col(c), "yyyyMMdd")
 
 
+# Notations of a time in text: the pattern and which groups hold year, month and day.
+TIME_NOTATIONS = [
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3)),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$", (3, 2, 1)),
+]
+
+
+def date_from_parts(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The date that three numbers or texts name; impossible or missing parts give NULL."""
+    parts = [col(c).try_cast("int") for c in (year, month, day)]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def parse_time(text: str | Column) -> Column:
+    """A time without zone in any of ``TIME_NOTATIONS``, told apart row by row.
+    Impossible dates give NULL, never a shifted date."""
+    def read(pattern: str, places: tuple[int, int, int]) -> Column:
+        parts = [F.regexp_extract(col(text), pattern, g).try_cast("int") for g in (*places, 4, 5, 6)]
+        return F.try_make_timestamp_ntz(*parts)
+    return F.coalesce(*[read(*notation) for notation in TIME_NOTATIONS])
+
+
 def seeded_unit(seed: int, *cols: str | Column) -> Column:
     """A deterministic value in [0, 1) from the hash of the columns and a seed."""
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])

@@ -2,19 +2,26 @@
 
 Spark's CSV reader takes one header and one delimiter for a whole scan and
 aligns columns by position, so files whose headers differ would silently swap
-values. These readers instead scan the folder once as text, find each file's
-header line, and map every data line's fields to columns by header name.
+values. These readers first look at every file's header line, then read the
+files of each header in a scan of their own, in which delimiter and column
+positions are constants. Data lines are neither joined nor shuffled, however
+large a file is.
 
 Line numbers are only needed near the top of a file (notes and header), so
-they are computed for the first split of each file: the minimum row id of a
-file's first split is found by a small aggregation and subtracted. Rows of
-later splits (files larger than a split) are data rows.
+lines are numbered where a file's first split is read. Later splits hold data
+lines only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +30,30 @@ from pyrocast.functions.columns import blank_to_null, parse_decimal
 DELIMITERS = [";", ",", "\t"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` with its file and, for lines of
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each file's first split; a task meets a split's lines in order."""
+    current, seen = None, 0
+    for batch in batches:
+        n = len(batch)
+        if not n:
+            continue
+        files, first = batch.column("file"), batch.column("block").to_numpy() == 0
+        change = np.append(True, pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False) | (first[1:] != first[:-1]))
+        starts = np.flatnonzero(change)
+        at = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
+        key = (files[0].as_py(), bool(first[0]))
+        if key == current:
+            at[:starts[1] if len(starts) > 1 else n] += seen
+        current, seen = (files[n - 1].as_py(), bool(first[-1])), int(at[-1]) + 1
+        yield pa.RecordBatch.from_arrays([files, batch.column("value"), pa.array(at, pa.int64(), mask=~first)], ["file", "value", "line_no"])
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of every file under ``paths`` with its file and, for lines of
     a file's first split, its 0-based line number (NULL further on)."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    firsts = raw.filter(F.col("_block") == 0).groupBy("file").agg(F.min("_id").alias("_id0"))
-    with_first = raw.join(firsts, "file", "left")
-    return with_first.select(
-        "file", "value",
-        F.when(F.col("_block") == 0, F.col("_id") - F.col("_id0")).alias("line_no"),
-    )
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.col("_metadata.file_block_start").alias("block"))
+    return raw.mapInArrow(_numbered, "file string, value string, line_no bigint")
 
 
 # A delimiter counts only outside double quotes: it must be followed by an
@@ -53,14 +69,6 @@ def _split_on(value, d: str):
     ).otherwise(f))
 
 
-def _split(value, sep):
-    return (
-        F.when(sep == ";", _split_on(value, ";"))
-        .when(sep == ",", _split_on(value, ","))
-        .otherwise(_split_on(value, "\t"))
-    )
-
-
 @dataclass
 class DelimitedScan:
     """The parsed rows plus the side outputs of a scan."""
@@ -92,24 +100,27 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], skip_line
     valid UTF-8 contribute no rows and are listed in ``skipped_files``."""
     delimiters = delimiters or [";"]
     lines = read_lines(spark, path)
-    bad = lines.filter(~F.is_valid_utf8("value")).select("file").distinct()
-    good = lines.join(bad, "file", "left_anti")
-    sep = None
-    for d in reversed(delimiters):
-        sep = F.lit(d) if sep is None else F.when(F.col("header").contains(d), F.lit(d)).otherwise(sep)
-    headers = good.filter(F.col("line_no") == skip_lines).select("file", F.col("value").alias("header")).withColumn("sep", sep)
-    headers = headers.withColumn("hfields", F.transform(_split(F.col("header"), F.col("sep")), lambda x: F.trim(x)))
-    data = good.filter(F.col("line_no").isNull() | (F.col("line_no") > skip_lines)).filter(F.col("value") != "")
-    data = data.join(headers, "file").withColumn("fields", _split(F.col("value"), F.col("sep")))
-    too_long = F.size("fields") > F.size("hfields")
-    long_lines = data.filter(too_long).select("file", "line_no", "value")
-    kept = data.filter(~too_long)
-    def field(c: str):
-        pos = F.array_position(F.col("hfields"), c).cast("int")
-        return blank_to_null(F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))).alias(c)
-
-    out = kept.select(*[field(c) for c in columns], "file", "sep")
-    return DelimitedScan(out, bad, long_lines)
+    files = lines.groupBy("file").agg(F.max(F.when(F.col("line_no") == skip_lines, F.col("value"))).alias("header"),
+                                      F.bool_and(F.is_valid_utf8("value")).alias("readable"))
+    skipped = [(r["file"],) for r in files.filter("NOT readable").collect()]
+    groups = files.filter("readable AND header IS NOT NULL").groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    kept, long_lines = [], []
+    for group in groups.orderBy("header").collect():
+        sep = next((d for d in delimiters if d in group["header"]), delimiters[0])
+        data = read_lines(spark, [unquote(f) for f in group["files"]])
+        data = data.filter((F.col("line_no").isNull() | (F.col("line_no") > skip_lines)) & (F.col("value") != ""))
+        names = [f.strip().strip('"') for f in group["header"].split(sep)]
+        data = data.withColumn("fields", _split_on(F.col("value"), sep))
+        long_lines.append(data.filter(F.size("fields") > len(names)).select("file", "line_no", "value"))
+        found = [blank_to_null(F.get("fields", F.lit(names.index(c)))) if c in names else F.lit(None).cast("string") for c in columns]
+        kept.append(data.filter(F.size("fields") <= len(names)).select(*[v.alias(c) for c, v in zip(columns, found)], "file", F.lit(sep).alias("sep")))
+    return DelimitedScan(_stacked(spark, kept, ", ".join(f"`{c}` string" for c in [*columns, "file", "sep"])),
+                         spark.createDataFrame(skipped, "file string"),
+                         _stacked(spark, long_lines, "file string, line_no bigint, value string"))
+
+
+def _stacked(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def as_numbers(df: DataFrame, numeric: list[str]) -> DataFrame:
