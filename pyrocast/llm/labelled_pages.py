@@ -12,7 +12,8 @@ import random
 LABEL = "data-content"
 
 WORDS = "the of a report village river harvest winter road market and to in with local new plan water people story about garden light early train".split()
-#: Opening tags around the main text.
+#: Opening tags around the main text. Often they do not tell what is inside, or there are none.
+PLAIN = ["", "", "", "<div>", "<div>", "<section>", "<td>"]
 CONTAINERS = ["<article>", "<main>", "<main><article>", '<div class="content">', '<div id="content">', '<div class="post-content">', '<div class="entry-content">', '<div class="article-body">',
               '<div class="story text">', '<section class="article">', '<div class="main">', "<div>", '<div class="page"><article>', '<td class="content">', '<div class="post">', '<article class="post">']
 #: Kinds of boilerplate: opening tag, and whether it holds links, sentences or a form.
@@ -53,8 +54,7 @@ def labelled_pages(count: int = 200, seed: int = 3) -> list[str]:
                 "sentences": lambda: rng.choice((sentence(), "".join(f"<p>{paragraph()}</p>" for _ in range(rng.randint(1, 4))), "".join(f"<div><b>{rng.choice(WORDS)}</b><p>{paragraph()}</p></div>" for _ in range(3))))}[kind]()
         return f"{_mark(opening, 0)}{body}{_close(opening)}"
 
-    def article() -> str:
-        opening = rng.choice(CONTAINERS)
+    def article(opening: str) -> str:
         parts = [f"<h1>{sentence(2, 9)}</h1>"] * (rng.random() < 0.8)
         for _ in range(rng.randint(1, 9)):
             item = rng.random()
@@ -67,9 +67,16 @@ def labelled_pages(count: int = 200, seed: int = 3) -> list[str]:
 
     pages = []
     for _ in range(count):
+        if rng.random() < 0.06:
+            # Now and then a page is nothing but its text.
+            pages.append(f'<body {LABEL}="1">{paragraph()}</body>')
+            continue
         before, after = ([aside(*rng.choice(kinds)) for _ in range(rng.randint(1, 4))] for _ in range(2))
-        body = "".join([*before, article(), *after])
+        opening = rng.choice(PLAIN if rng.random() < 0.5 else CONTAINERS)
+        # Without an element of its own, the text belongs to whatever holds the whole page.
+        holder = int(not opening)
+        body = "".join([*before, article(opening), *after])
         if rng.random() < 0.3:
-            body = f'<div class="{rng.choice(("wrapper", "container", "page", "site"))}" {LABEL}="0">{body}</div>'
-        pages.append(f"<html><body>{body}</body></html>")
+            body = f'<div class="{rng.choice(("wrapper", "container", "page", "site"))}" {LABEL}="{holder}">{body}</div>'
+        pages.append(f'<html><body {LABEL}="{holder}">{body}</body></html>')
     return pages

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,16 +48,31 @@ class Block:
 
 @dataclass
 class PageReader(HTMLParser):
-    """Reads a page into blocks, parents first, and runs of text with the block they stand in."""
+    """Reads a page into blocks, parents first, and runs of text with the block they stand in.
 
-    blocks: list[Block] = field(default_factory=lambda: [Block(-1, "page", [])])
+    The first block is the body, whether or not the page names it."""
+
+    blocks: list[Block] = field(default_factory=lambda: [Block(-1, "body", [])])
     runs: list[tuple[int, list[str]]] = field(default_factory=list)
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = [("page", 0)]
+        self.open: list[tuple[str, int]] = [("body", 0)]
+        self.opened = Counter()
         self.new_run = True
 
+    def _open(self, tag: str, block: int) -> None:
+        self.open.append((tag, block))
+        self.opened[tag] += 1
+        self.opened["hidden"] += tag in HIDDEN
+
+    def _close_from(self, at: int) -> None:
+        """Close the open elements from place ``at`` on."""
+        for tag, _ in self.open[at:]:
+            self.opened[tag] -= 1
+            self.opened["hidden"] -= tag in HIDDEN
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self._end_head()
@@ -66,27 +82,31 @@ class PageReader(HTMLParser):
             self.new_run |= tag == "hr"
             return
         if tag in INLINE or tag in HIDDEN:
-            self.open.append((tag, self.open[-1][1]))
+            self._open(tag, self.open[-1][1])
             return
         self._end_open({"p"} | SIBLINGS.get(tag, set()), {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body"})
         attributes = dict(attrs)
+        if tag in ("html", "body"):
+            self.blocks[0].label = int(attributes.get(LABEL) or self.blocks[0].label or 0)
+            self.new_run = True
+            return
         names = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))).lower())
         label = attributes.get(LABEL)
         self.blocks.append(Block(self.open[-1][1], tag, names, int(label) if label else None))
-        self.open.append((tag, len(self.blocks) - 1))
+        self._open(tag, len(self.blocks) - 1)
         self.new_run = True
 
     def _end_head(self) -> None:
         """End the head if it is the innermost open element."""
         while self.open[-1][0] == "head":
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
             self.new_run = True
 
     def _end_open(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless an element of ``within`` holds it off."""
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:
-                del self.open[at:]
+                self._close_from(at)
                 self.new_run = True
                 return
             if self.open[at][0] in within:
@@ -98,16 +118,18 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self.new_run |= tag not in INLINE
-                del self.open[at:]
+                self._close_from(at)
                 return
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if any(tag in HIDDEN for tag, _ in self.open):
+        if self.opened["hidden"]:
             return
         block = self.open[-1][1]
         if self.new_run or not self.runs or self.runs[-1][0] != block:
@@ -115,10 +137,15 @@ class PageReader(HTMLParser):
             self.new_run = False
         self.runs[-1][1].append(data)
         size = len(data.split())
-        linked = size * any(tag == "a" for tag, _ in self.open)
-        while block >= 0:
-            own = self.blocks[block]
-            own.size, own.linked, block = own.size + size, own.linked + linked, own.parent
+        self.blocks[block].size += size
+        self.blocks[block].linked += size * (self.opened["a"] > 0)
+
+    def close(self) -> None:
+        """At the end of the page, parents take over the sizes of their children."""
+        super().close()
+        for own in reversed(self.blocks[1:]):
+            parent = self.blocks[own.parent]
+            parent.size, parent.linked = parent.size + own.size, parent.linked + own.linked
 
 
 def read_page(html: str) -> PageReader:
@@ -128,10 +155,11 @@ def read_page(html: str) -> PageReader:
     return reader
 
 
-def block_features(block: Block) -> list[str]:
-    """What a block's own markup and text say about it."""
+def block_features(block: Block, blocks: list[Block]) -> list[str]:
+    """What a block's markup and text and the kind of element around it say about it."""
+    around = blocks[block.parent].tag if block.parent >= 0 else ""
     links = min(4, 5 * block.linked // block.size) if block.size else 5
-    return ["any", f"tag {block.tag}", f"size {min(7, block.size.bit_length())}", f"links {links}", *{f"name {n}" for n in block.names}]
+    return ["any", f"tag {block.tag}", f"{'named' if block.names else 'plain'} {block.tag} in {around}", f"size {min(7, block.size.bit_length())}", f"links {links}", *{f"name {n}" for n in block.names}]
 
 
 def _log_sum(a: float, b: float) -> float:
@@ -177,7 +205,7 @@ class ContentModel:
     def main_text(self, html: str) -> str:
         """Text blocks that are more likely content than not, one per line."""
         page = read_page(html)
-        score = [sum(self.weights.get(f, 0.0) for f in block_features(b)) for b in page.blocks]
+        score = [sum(self.weights.get(f, 0.0) for f in block_features(b, page.blocks)) for b in page.blocks]
         content, _ = marginals([b.parent for b in page.blocks], score, self.pair, False)
         lines = [" ".join("".join(run).split()) for block, run in page.runs if content[block] > 0.5]
         return "\n".join(line for line in lines if line)
@@ -195,7 +223,7 @@ def train_content_model(pages: list[str]) -> ContentModel:
         labels: list[int] = []
         for b in blocks:
             labels.append(b.label if b.label is not None else labels[b.parent] if b.parent >= 0 else 0)
-        rows = [[index.setdefault(f, len(index)) for f in block_features(b)] for b in blocks]
+        rows = [[index.setdefault(f, len(index)) for f in block_features(b, blocks)] for b in blocks]
         trees.append(([b.parent for b in blocks], rows, np.array(labels, float)))
         for b, label in zip(blocks[1:], labels[1:]):
             total[labels[b.parent], label] += 1
