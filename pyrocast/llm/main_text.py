@@ -44,6 +44,7 @@ class Block:
     label: int | None = None
     size: int = 0
     linked: int = 0
+    own: int = 0
 
 
 @dataclass
@@ -138,6 +139,7 @@ class PageReader(HTMLParser):
         self.runs[-1][1].append(data)
         size = len(data.split())
         self.blocks[block].size += size
+        self.blocks[block].own += size
         self.blocks[block].linked += size * (self.opened["a"] > 0)
 
     def close(self) -> None:
@@ -159,7 +161,7 @@ def block_features(block: Block, blocks: list[Block]) -> list[str]:
     """What a block's markup and text and the kind of element around it say about it."""
     around = blocks[block.parent].tag if block.parent >= 0 else ""
     links = min(4, 5 * block.linked // block.size) if block.size else 5
-    return ["any", f"tag {block.tag}", f"{'named' if block.names else 'plain'} {block.tag} in {around}", f"size {min(7, block.size.bit_length())}", f"links {links}", *{f"name {n}" for n in block.names}]
+    return ["any", f"tag {block.tag}", f"{'named' if block.names else 'plain'} {block.tag} in {around}", f"{'text' if block.own else 'no text'} of {block.tag}", f"size {min(7, block.size.bit_length())}", f"links {links}", *{f"name {n}" for n in block.names}]
 
 
 def _log_sum(a: float, b: float) -> float:
