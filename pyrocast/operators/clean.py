@@ -153,7 +153,8 @@ def weather_with_communes(clean: DataFrame, communes: DataFrame, measures: list[
 
 def spelling_key(name: str) -> Column:
     """A name without case, accents, white space at its ends and kinds of apostrophe."""
-    plain = F.translate(F.lower(name), "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ\u2019\u2018`´", "aaaaaaceeeeiiiinooooouuuuyy''''")
+    # Accents may be part of a letter or marks that follow it.
+    plain = F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ\u2019\u2018`´", "aaaaaaceeeeiiiinooooouuuuyy''''")
     return F.regexp_replace(plain, r"(?U)^\s+|\s+$", "")
 
 

@@ -122,23 +122,21 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], rank
     for c in columns:
         v = nan_to_null(F.col(c))
         aggs += [F.count(v).alias(f"n_{c}"), F.percentile_approx(v, probs, accuracy).alias(f"q_{c}")]
+    # One aggregation for all measures; its single row is then turned into one row per measure.
     row = df.agg(*aggs)
     names = [f"p{int(round(q * 100)):02d}" for q in probs]
-    parts = [
-        row.select(F.lit(c).alias("measure"), F.col(f"n_{c}").cast("long").alias("count"),
-                   *[F.get(F.col(f"q_{c}"), i).alias(nm) for i, nm in enumerate(names)])
+    each = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(f"n_{c}").cast("long").alias("count"), *[F.get(F.col(f"q_{c}"), i).alias(nm) for i, nm in enumerate(names)])
         for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ]))
+    return row.select(each.alias("_m")).select("_m.*")
 
 
 def equal_width_histogram(long_df: DataFrame, bins: int = 50, variable: str = "variable", value: str = "v") -> DataFrame:
     """``bins`` equal-width bins over [min, max] of each variable ([v - 0.5,
     v + 0.5] when all values are v). Bin b covers [lo, hi); the last bin also
-    holds the maximum. Empty bins are listed with 0 rows."""
+    holds the maximum. Empty bins are listed with 0 rows. Variables are few, so
+    their ranges are broadcast."""
     mm = long_df.groupBy(variable).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"))
     mm = mm.select(
         variable,
@@ -146,7 +144,7 @@ def equal_width_histogram(long_df: DataFrame, bins: int = 50, variable: str = "v
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
     b = F.least(F.floor((F.col(value) - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1, F.lit(bins)).cast("int")
-    counts = long_df.join(mm, variable).groupBy(variable, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = long_df.join(F.broadcast(mm), variable).groupBy(variable, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = mm.select(variable, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     width = (F.col("_hi") - F.col("_lo")) / bins
     return grid.join(counts, [variable, "bin"], "left").select(
@@ -170,7 +168,7 @@ def gaussian_kde(long_df: DataFrame, points: int = 200, variable: str = "variabl
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_m").cast("double"), F.lit(-0.2)))
     vc = long_df.groupBy(variable, value).agg(F.count(F.lit(1)).alias("_c"))
     x = F.col("_mn") + (F.col("point") - 1) * (F.col("_mx") - F.col("_mn")) / (points - 1)
-    expanded = vc.join(st, variable).select(
+    expanded = vc.join(F.broadcast(st), variable).select(
         variable, value, "_c", "_m", "_h", "_mn", "_mx", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     ).withColumn("x", x)
     kern = F.col("_c") * F.exp(-F.pow(F.col("x") - F.col(value), 2) / (2 * F.col("_h") * F.col("_h")))

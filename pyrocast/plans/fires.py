@@ -42,7 +42,7 @@ def fire_history_prepare(spark: SparkSession, data_dir: str, out_path: str | Non
         strip_edges("site_name").isNotNull() & (strip_edges("site_name") != "")
     ).count()
     after = out.count()
-    report("fire_history_prepare", rows_before_join=named, rows_after_join=after)
+    report(spark, "fire_history_prepare", rows_before_join=named, rows_after_join=after)
     if named != after:
         raise AssertionError(f"coordinate join changed the row count: {named} -> {after}")
     return out

@@ -96,7 +96,7 @@ def site_geocode_resolve(spark: SparkSession, data_dir: str, cache_path: str | N
     located = patch_coordinates(log, full_cache)
     located_path = located_path or work_path(spark, "fire_log_located")
     write_parquet(located, located_path)
-    report("site_geocode_resolve", resolved=batch.count(), cache_rows=full_cache.count())
+    report(spark, "site_geocode_resolve", resolved=batch.count(), cache_rows=full_cache.count())
     return batch
 
 

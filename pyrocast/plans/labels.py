@@ -58,7 +58,7 @@ def fire_weather_fusion(spark: SparkSession, data_dir: str, out_path: str | None
     out = reload(spark, path, pn)
     before = fire_days(fire_records(spark, data_dir, columns=["site_code", "alert_at"])).distinct().count()
     after = out.filter(F.col("event") == 1).count()
-    report("fire_weather_fusion", fire_days_before=before, fire_days_after=after)
+    report(spark, "fire_weather_fusion", fire_days_before=before, fire_days_after=after)
     if before != after:
         raise AssertionError(f"fusion changed the number of fire days: {before} -> {after}")
     return out

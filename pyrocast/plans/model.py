@@ -191,7 +191,7 @@ def risk_map_scoring(spark: SparkSession, data_dir: str, n_trees: int = 100, out
     """Train, evaluate and score: every located site-day gets its probability
     of a fire within 7, 30, 60, 90 and 180 days.
 
-    The test C-index is reported, the model saved, the risk table written and
+    The test C-index is written beside the saved model, the risk table written and
     a latest-day view per site written beside it."""
     out_dir = out_dir or work_path(spark, "risk_map")
     panel = build_model_panel(spark, data_dir)
@@ -201,8 +201,10 @@ def risk_map_scoring(spark: SparkSession, data_dir: str, n_trees: int = 100, out
     model = boosting.fit_boosted_cox(train, feats, n_trees=n_trees)
     model.save(spark, f"{out_dir}/model")
     scored = model.transform(data).checkpoint()
-    test_c = survival.concordance_index(scored.filter(F.col("split") == "test"), risk="margin").first()
-    report("risk_map_scoring", test_c_index=test_c["c_index"], comparable=test_c["comparable"])
+    c_index = survival.concordance_index(scored.filter(F.col("split") == "test"), risk="margin")
+    write_parquet(c_index, f"{out_dir}/test_c_index")
+    test_c = reload(spark, f"{out_dir}/test_c_index", c_index).first()
+    report(spark, "risk_map_scoring", test_c_index=test_c["c_index"], comparable=test_c["comparable"])
     hazard = survival.baseline_cum_hazard(scored.filter(F.col("split") == "train"), margin="margin")
     hz = survival.horizon_hazard(spark, hazard).collect()
     h0 = {r["horizon"]: float(r["cum_hazard"]) for r in hz}

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("pyrocast")
 
@@ -39,7 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def report(name: str, **counts) -> dict:
-    """Log the check counts of a job and return them."""
-    log.info("%s %s", name, counts)
-    return counts
+def report(spark: SparkSession, job: str, **figures) -> None:
+    """Add a job's check figures to the ``pyrocast-reports`` table in the shared checkpoint folder."""
+    log.info("%s %s", job, figures)
+    rows = spark.createDataFrame([(job, name, str(value)) for name, value in figures.items()], "job string, figure string, value string")
+    rows.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").json(f"{checkpoint_root(spark)}/pyrocast-reports")

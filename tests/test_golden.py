@@ -273,3 +273,15 @@ def test_k_nearest_with_fewer_points_than_asked_for(spark):
     # The second query lies opposite the first, so its order is the reverse.
     assert got == {(1, 1): "a", (1, 2): "b", (2, 1): "b", (2, 2): "a"}
     assert spatial.k_nearest(queries, points.filter("pid = 'c'"), 5, ["qid"], "pid").isEmpty()
+
+
+def test_spelling_key_of_composed_and_combining_accents(spark):
+    df = spark.createDataFrame([("Évisa",), ("Évisa ",), ("EVISA",)], "n string")
+    assert {r[0] for r in df.select(clean.spelling_key("n")).collect()} == {"evisa"}
+
+
+def test_reports_are_kept(spark):
+    from pyrocast.session import checkpoint_root, report
+    report(spark, "made_up_job", rows=3, share=0.5)
+    kept = spark.read.json(f"{checkpoint_root(spark)}/pyrocast-reports").filter("job = 'made_up_job'")
+    assert {(r["figure"], r["value"]) for r in kept.collect()} == {("rows", "3"), ("share", "0.5")}
