@@ -1,11 +1,11 @@
 """Toxicity scores from two language models, one of toxic and one of ordinary texts.
 
-Both are Kneser-Ney models over hashed words, counted on labelled documents:
-a word weighs by how many different words it follows, not by how often a few
+Both are Kneser-Ney models over whole words, counted on labelled documents: a word weighs by how many different words it follows, not by how often a few
 texts repeat it. Expressions that a class has rarely or never seen fall back
 to counts that the classes share. A document is as toxic as its most toxic
 passage: the mean difference of the two log-likelihoods over a few words,
-turned into a probability by logistic regression.
+turned into a probability by logistic regression. (Over whole texts the mean
+drowns a toxic remark in a long ordinary text.)
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrocast.llm.tables import keyed_texts, read_table, store
-from pyrocast.llm.words import ALNUM, Texts, Words, slices, split_words
+from pyrocast.llm.words import ALNUM, Texts, Words, mix, signed, slices, split_words
 
-#: Slots of the count arrays, as a power of two. They bound a model's size at any size of corpus.
-WORD_BITS = 20
+#: Labels used to fit, about; more of them are thinned out evenly. This bounds the vocabulary, which every task holds.
+MAX_LABELS = 200_000
 #: Words in a passage.
 PASSAGE = 3
 #: What Kneser-Ney smoothing takes from every count.
@@ -31,31 +31,38 @@ DISCOUNT = 0.95
 SCORE_STEP, LENGTH_STEP = 0.02, 0.5
 
 
-def word_pairs(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of each document with the slot of each word and of the word before it (0: none)."""
+def words_and_places(texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words of each document and a hash of each word with the one before it (its place)."""
     words = split_words(texts, ALNUM, lower=True)
-    slot = np.maximum(words.hashes >> np.uint64(64 - WORD_BITS), np.uint64(1)).astype(np.int64)
-    before = np.concatenate([[0], slot[:-1]])[: len(slot)]
+    before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    return words, slot, before
+    return words, mix(before * np.uint64(3) + words.hashes)
 
 
 @dataclass
 class ClassModels:
     """In how many different places each word occurs, by class (row 0: ordinary, row 1: toxic).
 
-    A place is the word before it, so repeating a phrase adds nothing.
+    A place is the word before it, so repeating a phrase adds nothing. ``words``
+    holds the sorted hashes of all known words; the last column of ``places``
+    stands for words that neither class has.
     """
 
+    words: np.ndarray
     places: np.ndarray
 
     def __post_init__(self):
         self.kinds = (self.places > 0).sum(1).astype(float)
         self.total = np.maximum(self.places.sum(1), 1).astype(float)
 
-    def log_likelihood(self, slot: np.ndarray, label: int) -> np.ndarray:
+    def column(self, words: np.ndarray) -> np.ndarray:
+        """Where ``places`` counts each word."""
+        at = np.searchsorted(self.words, words)
+        return np.where(np.append(self.words, np.uint64(0))[at] == words, at, len(self.words))
+
+    def log_likelihood(self, column: np.ndarray, label: int) -> np.ndarray:
         """Log-probability of each word in one class."""
-        seen = self.places[:, slot]
+        seen = self.places[:, column]
         # The shared counts say in how many classes a word occurs, not how often, so
         # one class's favourite words do not become likely in the other.
         shared = (0.5 + (seen > 0).sum(0)) / (0.5 * self.places.shape[1] + self.kinds.sum())
@@ -64,12 +71,12 @@ class ClassModels:
 
     def passage_scores(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each document's highest mean log-ratio over a passage, and its number of words."""
-        words, slot, _ = word_pairs(texts)
-        counts = np.diff(words.first)
-        ratio = self.log_likelihood(slot, 1) - self.log_likelihood(slot, 0)
+        words, _ = words_and_places(texts)
+        counts, column = np.diff(words.first), self.column(words.hashes)
+        ratio = self.log_likelihood(column, 1) - self.log_likelihood(column, 0)
         total = np.concatenate([[0.0], np.cumsum(ratio)])
         row = words.rows()
-        end = np.minimum(np.arange(len(slot)) + PASSAGE, words.first[row + 1])
+        end = np.minimum(np.arange(len(column)) + PASSAGE, words.first[row + 1])
         start = np.maximum(end - PASSAGE, words.first[row])
         score = np.zeros(len(counts))
         full = np.flatnonzero(counts)
@@ -79,22 +86,24 @@ class ClassModels:
 
 
 def count_words(labelled: DataFrame) -> ClassModels:
-    """Fit the models on ``text, label`` (0 or 1). Every row counts; an array of a fixed size reaches the driver."""
+    """Fit the models on ``text, label`` (0 or 1). Every row counts; two numbers per distinct word reach the driver."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                words, slot, before = word_pairs(texts)
-                label = part.column("label").to_numpy()[words.rows()]
-                once = np.unique((before << WORD_BITS | slot) << 1 | label)
-                yield pa.RecordBatch.from_arrays([pa.array(once >> 1), pa.array((once & 1).astype(np.int32))], ["pair", "label"])
+                words, place = words_and_places(texts)
+                label = part.column("label").to_numpy()[words.rows()].astype(np.uint64)
+                # The last bit of a place tells its class.
+                _, once = np.unique(place >> np.uint64(1) << np.uint64(1) | label, return_index=True)
+                once = once[np.argsort(words.hashes[once])]
+                yield pa.RecordBatch.from_arrays([pa.array(signed(words.hashes[once])), pa.array(signed(place[once] >> np.uint64(1) << np.uint64(1) | label[once]))], ["word", "place"])
 
-    counted = labelled.mapInArrow(pairs, "pair long, label int").distinct()
-    slots = counted.groupBy((F.col("pair") % (1 << WORD_BITS)).cast("int").alias("slot"), F.col("label").cast("byte").alias("label")).agg(
-        F.count("*").cast("float").alias("count")).toPandas()
-    places = np.zeros((2, 1 << WORD_BITS), np.float32)
-    places[slots["label"], slots["slot"]] = slots["count"]
-    return ClassModels(places)
+    toxic = F.col("place").bitwiseAND(F.lit(1))
+    counts = labelled.mapInArrow(places, "word long, place long").distinct().groupBy("word").agg(
+        F.sum(1 - toxic).cast("float").alias("ordinary"), F.sum(toxic).cast("float").alias("toxic")).toPandas()
+    words = counts["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return ClassModels(words[order], np.concatenate([counts[["ordinary", "toxic"]].to_numpy(np.float32)[order].T, np.zeros((2, 1), np.float32)], axis=1))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -152,14 +161,19 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     return source.mapInArrow(scored, f"id {source.schema['id'].dataType.simpleString()}, score double")
 
 
-def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Toxicity of every document, learned from the labels of three quarters of the ids; the rest is held out."""
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3, max_labels: int = MAX_LABELS) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of the ids; the rest is held out.
+
+    About ``max_labels`` labels are used at most; which ones depends on the document's id only."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
 
     def held_out(doc_id: str) -> Column:
         return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
-    labelled = docs.select("doc_id", "text").join(labels.filter(~held_out("doc_id")).hint("merge"), "doc_id").select("text", "label")
+    labels = labels.filter((F.col("label").isin(0, 1)) & ~held_out("doc_id")).distinct()
+    share = min(1.0, max_labels / max(labels.count(), 1))
+    taken = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("text", "label")
     return toxicity_scores(docs, store(labelled, "labelled-texts")).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
