@@ -25,6 +25,8 @@ from pyrocast.llm.words import ALNUM, Texts, Words, mix, signed, slices, split_w
 MAX_LABELS = 200_000
 #: Words in a passage.
 PASSAGE = 3
+#: Words met in fewer places count as unseen, as is usual for n-gram models: most are names, numbers and slips.
+MIN_PLACES = 2
 #: What Kneser-Ney smoothing takes from every count.
 DISCOUNT = 0.95
 #: Scores and lengths are rounded to these steps before the regression, which makes its input small.
@@ -86,7 +88,7 @@ class ClassModels:
 
 
 def count_words(labelled: DataFrame) -> ClassModels:
-    """Fit the models on ``text, label`` (0 or 1). Every row counts; two numbers per distinct word reach the driver."""
+    """Fit the models on ``text, label`` (0 or 1). Every row counts; two numbers per word of at least ``MIN_PLACES`` places reach the driver."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +102,8 @@ def count_words(labelled: DataFrame) -> ClassModels:
 
     toxic = F.col("place").bitwiseAND(F.lit(1))
     counts = labelled.mapInArrow(places, "word long, place long").distinct().groupBy("word").agg(
-        F.sum(1 - toxic).cast("float").alias("ordinary"), F.sum(toxic).cast("float").alias("toxic")).toPandas()
+        F.sum(1 - toxic).cast("float").alias("ordinary"), F.sum(toxic).cast("float").alias("toxic")
+    ).filter(F.col("ordinary") + F.col("toxic") >= MIN_PLACES).toPandas()
     words = counts["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     return ClassModels(words[order], np.concatenate([counts[["ordinary", "toxic"]].to_numpy(np.float32)[order].T, np.zeros((2, 1), np.float32)], axis=1))

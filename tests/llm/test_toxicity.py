@@ -26,13 +26,17 @@ def _texts(n=300):
 
 
 def test_likelihoods_equal_plain_counts(spark):
-    rows = _texts()
+    rows = _texts() + [("w1 onlyonce w2", 0)]
     model = toxicity.count_words(spark.createDataFrame(rows, "text string, label int").repartition(5))
     places = [defaultdict(set), defaultdict(set)]
     for text, label in rows:
         words = [""] + re.findall(r"[0-9a-z]+", text.lower())
         for before, word in zip(words, words[1:]):
             places[label][word].add(before)
+    for word in set(places[0]) | set(places[1]):
+        if sum(len(p.get(word, ())) for p in places) < toxicity.MIN_PLACES:
+            for p in places:
+                p.pop(word, None)
     kinds, totals = [len(p) for p in places], [sum(map(len, p.values())) for p in places]
     known = set(places[0]) | set(places[1])
 
@@ -41,7 +45,7 @@ def test_likelihoods_equal_plain_counts(spark):
         own = max(len(places[label][word]) - toxicity.DISCOUNT, 0) if word in places[label] else 0
         return math.log(own / totals[label] + toxicity.DISCOUNT * kinds[label] / totals[label] * shared)
 
-    texts = [t for t, _ in rows[:50]] + ["never seen words", "", None]
+    texts = [t for t, _ in rows[:50]] + ["never seen words", "w1 onlyonce snarl", "", None]
     scores = np.concatenate([model.passage_scores(t)[0] for _, t in slices(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}))])
     for text, score in zip(texts, scores):
         ratio = [log_likelihood(w, 1) - log_likelihood(w, 0) for w in re.findall(r"[0-9a-z]+", (text or "").lower())]
