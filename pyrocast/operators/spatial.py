@@ -138,14 +138,16 @@ def k_nearest_sites(panel: DataFrame, sites: DataFrame, measures: list[str], k:
     return k_nearest(sites, donors, k, ["site_code"], "donor_site", base_km=SITE_CELL_KM).select("site_code", "rank", "donor_site", "km")
 
 
-def nearest_on_day(rows: DataFrame, donors: DataFrame, sites: DataFrame, blocks: tuple[int, ...] = DONOR_BLOCKS) -> DataFrame:
+def nearest_on_day(rows: DataFrame, donors: DataFrame, sites: DataFrame, blocks: tuple[int, ...] = DONOR_BLOCKS,
+                   others_only: bool = False) -> DataFrame:
     """For each of ``rows`` (site_code, date), the nearest site with a row in
     ``donors`` (donor_site, date) on that date: ``donor_site`` and ``km``.
 
     Distances are between sites, not between site-days: each site's donors are
     ranked once and read in widening blocks. Most rows find theirs among the
     first few; only what is left looks further down the list, which in the
-    last block holds every donor. Rows without a donor that day are absent."""
+    last block holds every donor. Rows without a donor that day are absent. With
+    ``others_only`` a site cannot be its own donor."""
     loc = sites.select("site_code", "lat", "lon")
     checkpoint_root(rows.sparkSession)
     donors = donors.checkpoint()
@@ -156,6 +158,8 @@ def nearest_on_day(rows: DataFrame, donors: DataFrame, sites: DataFrame, blocks:
     for width in sorted({min(b, total) for b in blocks} | {total}):
         asking = loc.join(pending.select("site_code").distinct(), "site_code", "left_semi")
         ranks = k_nearest(asking, points, width, ["site_code"], "donor_site", base_km=SITE_CELL_KM).filter(F.col("rank") > seen)
+        if others_only:
+            ranks = ranks.filter("donor_site <> site_code")
         best = pending.join(ranks, "site_code").join(donors, ["donor_site", "date"]).groupBy("site_code", "date").agg(
             F.min_by(F.struct("donor_site", "km"), "rank").alias("_b")
         ).select("site_code", "date", "_b.donor_site", "_b.km").checkpoint()
