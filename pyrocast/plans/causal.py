@@ -9,6 +9,7 @@ tables it was trained on: it is found again by a fingerprint of their content.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -284,6 +285,32 @@ def survival_model_comparison(spark: SparkSession, data_dir: str, n_trees: int =
     return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(results)], "model string, test_rows bigint, comparable bigint, c_index double, place int")
 
 
+def risk_driver_importance(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:
+    """What the saved model relies on: the test C-index lost when a feature no longer tells rows apart.
+
+    Every test row gets the feature's training median in place of its value.
+    A feature that no tree splits on changes no margin, so it loses nothing."""
+    model = saved_model(spark, data_dir, n_trees)
+    boosted = model.boosted
+    test = model.rows(spark).filter("split = 'test'").select(F.col("observed").alias("event"), "duration", *boosted.features).checkpoint()
+    splits = Counter(boosted.features[fi] for tree in boosted.trees for fi, _ in tree["splits"].values())
+
+    def c_index(rows: DataFrame):
+        return survival.concordance_index(boosted.transform(rows), risk="margin").first()
+
+    whole, n, results = c_index(test), test.count(), []
+    for feature in boosted.features:
+        c = c_index(test.withColumn(feature, F.lit(boosted.medians[feature]).cast("double"))) if splits[feature] else whole
+        lost = whole["c_index"] - c["c_index"] if c["comparable"] else None
+        results.append((feature, splits[feature], n, c["comparable"], c["c_index"], lost))
+    results.sort(key=lambda r: (-(r[5] or 0.0), r[0]))
+    table = spark.createDataFrame([(*r, i + 1) for i, r in enumerate(results)],
+                                  "feature string, splits int, test_rows bigint, comparable bigint, c_index double, lost double, place int")
+    path = work_path(spark, "risk_drivers")
+    write_parquet(table, path)
+    return reload(spark, path, table)
+
+
 def site_grouped_risk_evaluation(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:
     """The C-index on sites that the model has never seen. The scored test rows are written."""
     rows = saved_model(spark, data_dir, n_trees).rows(spark).select("site_code", "date", F.col("event").alias("fire"), *CAUSAL_FEATURES)

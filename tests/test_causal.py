@@ -152,6 +152,17 @@ def test_jobs_share_the_saved_model(spark, sf_small, risk):
     assert sorted(r["place"] for r in compared.values()) == [1, 2, 3]
 
 
+def test_drivers_of_the_saved_model(spark, sf_small, risk):
+    model = causal.saved_model(spark, sf_small, 3)
+    whole = model.table(spark, "test_c_index").first()
+    got = causal.risk_driver_importance(spark, sf_small, 3).orderBy("place").collect()
+    assert sorted(r["feature"] for r in got) == sorted(causal.CAUSAL_FEATURES)
+    assert sum(r["splits"] for r in got) == sum(len(t["splits"]) for t in model.boosted.trees) > 0
+    assert all(abs(r["c_index"] + r["lost"] - whole["c_index"]) < 1e-12 and r["comparable"] == whole["comparable"] for r in got)
+    assert all(r["lost"] == 0 for r in got if not r["splits"]) and any(r["lost"] != 0 for r in got)
+    assert [r["lost"] for r in got] == sorted((r["lost"] for r in got), reverse=True)
+
+
 def test_bulletin_covers_every_located_commune(spark, sf_small, risk):
     got = causal.commune_risk_bulletin(spark, sf_small, 3).persist()
     communes = causal.located_communes(spark, sf_small)
