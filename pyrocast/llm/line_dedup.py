@@ -114,8 +114,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     """Remove common lines from every document; the others stay as they are, joined by line ends.
 
     Returns ``id, text, n_lines, n_dropped``, one row per input row. A null or
-    empty text is one empty line, which stays. Rows that repeat an id are one
-    document when documents are counted.
+    empty text is one empty line, which stays. Ids should be unique: rows that
+    repeat one count as so many documents.
     """
     source = keyed_texts(docs, id_col, text_col)
     common = common_lines(docs, min_docs, id_col, text_col).withColumnRenamed("id", "common_id")
