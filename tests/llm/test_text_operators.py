@@ -99,18 +99,29 @@ def test_packing_plan_of_frequent_lengths_is_close_to_the_bound():
     assert sum(times for _, times in packing.plan_sequences(histogram, 128)) <= 1.01 * bound
 
 
-@pytest.mark.parametrize("bucket_keys", [5, 50_000])
-def test_equal_texts(spark, bucket_keys):
+@pytest.mark.parametrize("bucket_rows", [5, 10_000])
+def test_equal_texts(spark, bucket_rows):
     docs = random_texts(3, "ab", 4) + [(500, "a  b"), (501, "a   b"), (499, "a\t\tb ")]
     groups: dict[str, list[tuple[int, int]]] = {}
     for doc, text in docs:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), doc))
     expected = {doc: (min(g)[1], len(g)) for g in groups.values() for _, doc in g}
-    rows = exact_dedup.equal_texts(frame(spark, docs), bucket_keys=bucket_keys).collect()
+    rows = exact_dedup.equal_texts(frame(spark, docs), bucket_rows=bucket_rows).collect()
     assert {r["id"]: (r["keep_id"], r["group_size"]) for r in rows} == expected
     assert exact_dedup.equal_texts(frame(spark, docs).limit(0)).count() == 0
 
 
+def test_buckets_split_until_their_rows_fit(spark):
+    rng = random.Random(5)
+    keys = {rng.getrandbits(64) - (1 << 63): rng.randint(1, 4) for _ in range(2_000)}
+    directory, depth = exact_dedup.bucket_directory(spark.createDataFrame(list(keys.items()), "key long, n long"), 100)
+    bucket_of = {r["slot"]: r["bucket"] for r in directory.collect()}
+    sizes: Counter[int] = Counter()
+    for key, n in keys.items():
+        sizes[bucket_of[(key % (1 << 64)) >> (64 - depth)]] += n
+    assert max(sizes.values()) <= 100 and len(sizes) < len(bucket_of)
+
+
 @pytest.mark.parametrize("block", [2_000_000, 300])
 def test_near_duplicate_components(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
