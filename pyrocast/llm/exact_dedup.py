@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyrocast.llm.tables import keyed_texts, read_table, store
 
 #: Rows that a bucket may hold before it is split.
-BUCKET_ROWS = 10_000
+BUCKET_ROWS = 1_000
 #: Buckets grow beyond that only where the directory, which every task holds, would get more than about 2 ** 21 slots.
 MAX_BUCKETS = 1 << 18
 #: More than any id's absolute value, so that length and id fit in one ordered number.

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pyrocast.llm.tables import keyed_texts, read_table
-from pyrocast.llm.words import ALNUM, NOT_SPACE, LOWER, slices, split_words
+from pyrocast.llm.words import ALNUM, NOT_SPACE, slices, split_words
 
 #: What marks the end of a word in the vocabulary file, and in the automaton.
 WORD_END, END = "</w>", 256
@@ -32,7 +33,11 @@ def _byte_letters() -> dict[str, int]:
 
 
 def read_vocabulary(path: str) -> list[tuple[int, ...]]:
-    """Pieces of a byte-level vocabulary file as byte values, ``END`` after a word's last piece."""
+    """Pieces of a byte-level vocabulary file as byte values, ``END`` after a word's last piece.
+
+    Where the longest piece takes a word's last letter without its end, the end
+    counts as a piece of its own: such a word has one more piece, not an unknown one.
+    """
     letters = _byte_letters()
     with open(path, encoding="utf-8") as f:
         pieces = json.load(f)["model"]["vocab"]
@@ -41,7 +46,7 @@ def read_vocabulary(path: str) -> list[tuple[int, ...]]:
         body = piece.removesuffix(WORD_END)
         if all(c in letters for c in body):
             out.append(tuple(letters[c] for c in body) + (END,) * piece.endswith(WORD_END))
-    return [p for p in out if p]
+    return [p for p in out if p] + [(END,)]
 
 
 class PieceCounter:
@@ -93,25 +98,26 @@ class PieceCounter:
 def piece_counts(docs: DataFrame, vocabulary: list[tuple[int, ...]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Words and word pieces of each text (``id, n_words, n_tokens``), one row per input row.
 
-    A word is a run of digits, letters (A-Z lower-cased) and non-ASCII
-    characters, or a run of other marks. Null and empty texts have none.
+    A word is a run of digits, letters and non-ASCII characters, or a run of
+    other marks. The vocabulary knows lower-case letters only, so those of every
+    script are lower-cased first. Null and empty texts have no words, and rows
+    that repeat an id are counted each.
     """
-    source = keyed_texts(docs, id_col, text_col)
+    source = keyed_texts(docs, id_col, text_col).withColumn("text", F.lower("text"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, known = PieceCounter(shared.value), {}
         for batch in batches:
             for part, texts in slices(batch):
-                lower = LOWER[texts.data]
                 words, pieces = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
                 for members in (ALNUM, NOT_SPACE & ~ALNUM):
-                    found = split_words(texts, members, lower=True)
+                    found = split_words(texts, members)
                     key, first, back = np.unique(found.hashes, return_index=True, return_inverse=True)
                     each = np.zeros(len(key), np.int64)
                     for i, (k, a, b) in enumerate(zip(key.tolist(), found.starts[first].tolist(), found.ends[first].tolist())):
                         if k not in known:
-                            known[k] = counter.count(lower[a:b].tobytes())
+                            known[k] = counter.count(texts.data[a:b].tobytes())
                         each[i] = known[k]
                     words += np.diff(found.first)
                     pieces += np.bincount(found.rows(), each[back], minlength=len(part)).astype(np.int64)

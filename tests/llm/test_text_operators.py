@@ -99,7 +99,7 @@ def test_packing_plan_of_frequent_lengths_is_close_to_the_bound():
     assert sum(times for _, times in packing.plan_sequences(histogram, 128)) <= 1.01 * bound
 
 
-@pytest.mark.parametrize("bucket_rows", [5, 10_000])
+@pytest.mark.parametrize("bucket_rows", [5, 1_000])
 def test_equal_texts(spark, bucket_rows):
     docs = random_texts(3, "ab", 4) + [(500, "a  b"), (501, "a   b"), (499, "a\t\tb ")]
     groups: dict[str, list[tuple[int, int]]] = {}
@@ -225,6 +225,26 @@ def test_piece_counts_are_greedy():
             assert counter.count(word) == pieces
 
 
+def test_piece_counts_of_texts(spark):
+    vocabulary = [*((b,) for b in range(token_counts.END + 1)), tuple("école".encode()) + (token_counts.END,), tuple(b"ab")]
+    texts = [None, "", " \n", "ÉCOLE École", "abab, AB!?", "x" * 50_000, "été"] + [t for _, t in random_texts(8, "aBcÉ.", 6, 40)]
+    docs = [(i % 45 or None, text) for i, text in enumerate(texts)]
+
+    def count(text: str) -> tuple[int, int]:
+        words = [w.encode() for w in re.findall(r"[0-9a-z\x80-\U0010ffff]+|[^0-9a-z\x80-\U0010ffff\s]+", text.lower())]
+        pieces = 0
+        for rest in ((*w, token_counts.END) for w in words):
+            while rest:
+                size = next(n for n in range(min(len(rest), 8), 0, -1) if rest[:n] in known)
+                pieces, rest = pieces + 1, rest[size:]
+        return len(words), pieces
+
+    known = set(vocabulary)
+    got = token_counts.piece_counts(frame(spark, docs), vocabulary)
+    assert Counter((r["id"], r["n_words"], r["n_tokens"]) for r in got.collect()) == Counter((i, *count(t or "")) for i, t in docs)
+    assert token_counts.piece_counts(frame(spark, docs).limit(0), vocabulary).count() == 0
+
+
 def test_main_text():
     model = main_text.train_content_model(labelled_pages.labelled_pages(120))
     page = ('<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/x">menu</a></li></ul></nav><article><h1>Head &amp; more</h1>'
