@@ -185,34 +185,39 @@ def _fill(panel: DataFrame, donor_rows: DataFrame, measures: list[str], fill: li
     return joined.select("site_code", "date", *extra, *cols)
 
 
-def impute_knn_same_day(panel: DataFrame, sites: DataFrame, measures: list[str], k: int = 5) -> DataFrame:
+def impute_knn_same_day(panel: DataFrame, sites: DataFrame, measures: list[str], k: int = 5, rows: DataFrame | None = None) -> DataFrame:
     """Fill the NULL measures of a row from the first of the site's ``k``
     nearest donor sites that has a complete row on the same date.
 
+    With ``rows``, a part of the panel, only those are filled and returned; all of the panel donates.
+
     The ranked candidates are joined to complete rows on (donor, date), and
     the lowest rank wins: each row joins at most ``k`` candidates."""
     ranks = k_nearest_sites(panel, sites, measures, k)
     full = complete(measures)
-    needy = panel.filter(~full).select("site_code", "date")
+    rows = panel if rows is None else rows
+    needy = rows.filter(~full).select("site_code", "date")
     donors = panel.filter(full).select(F.col("site_code").alias("donor_site"), "date", *[F.col(m).alias(f"d_{m}") for m in measures])
     tried = needy.join(ranks.select("site_code", "rank", "donor_site"), "site_code").join(donors, ["donor_site", "date"])
     best = tried.groupBy("site_code", "date").agg(
         F.min_by(F.struct("donor_site", *[f"d_{m}" for m in measures]), "rank").alias("_b")
     ).select("site_code", "date", F.col("_b.donor_site").alias("donor_site"), *[F.col(f"_b.d_{m}").alias(f"d_{m}") for m in measures])
-    return _fill(panel, best, measures, measures, ["donor_site"])
+    return _fill(rows, best, measures, measures, ["donor_site"])
 
 
-def impute_nearest_unbounded(panel: DataFrame, sites: DataFrame, measures: list[str], fill: list[str]) -> DataFrame:
+def impute_nearest_unbounded(panel: DataFrame, sites: DataFrame, measures: list[str], fill: list[str], rows: DataFrame | None = None) -> DataFrame:
     """Fill NULLs among ``fill`` from the nearest site, at any distance, whose
     row on the same date has all of ``fill``.
 
-    Complete rows donate; the nearest one of each date is found by ``nearest_on_day``."""
+    Complete rows donate; the nearest one of each date is found by ``nearest_on_day``.
+    With ``rows``, a part of the panel, only those are filled and returned."""
     full = complete(fill)
+    rows = panel if rows is None else rows
     donors = panel.filter(full).select(F.col("site_code").alias("donor_site"), "date")
-    nn = nearest_on_day(panel.filter(~full), donors, sites)
+    nn = nearest_on_day(rows.filter(~full), donors, sites)
     vals = panel.filter(full).select(F.col("site_code").alias("donor_site"), "date", *[F.col(m).alias(f"d_{m}") for m in fill])
     best = nn.select("site_code", "date", "donor_site").join(vals, ["donor_site", "date"])
-    return _fill(panel, best, measures, fill, ["donor_site"])
+    return _fill(rows, best, measures, fill, ["donor_site"])
 
 
 def impute_nearest_any_day(panel: DataFrame, sites: DataFrame, measures: list[str], fill: list[str]) -> DataFrame:

@@ -102,7 +102,7 @@ MODEL_FEATURES = [
 ]
 
 
-def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = True, as_of=None) -> DataFrame:
+def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = True, as_of=None, only: DataFrame | None = None) -> DataFrame:
     """Fuse, locate, impute from neighbours, then derive labels, counters,
     streaks, totals and moving averages per site.
 
@@ -111,7 +111,8 @@ def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = T
     Missing measures are filled first from the 5 nearest donor sites on the
     same day, then the five core measures from the nearest site with them that
     day, at any distance. With ``as_of``, only deliveries and report lines
-    that had arrived by then are used."""
+    that had arrived by then are used. With ``only`` (``site_code``), just those
+    sites are built; the others are read as donors."""
     pn = site_panel(spark, data_dir, MEASURES, as_of).select("site_code", "date", "event", "fires", *MEASURES)
     dim = commune_dimension(spark, data_dir).select("site_code", "lat", "lon")
     coords = dim
@@ -130,11 +131,20 @@ def build_model_panel(spark: SparkSession, data_dir: str, use_geocoder: bool = T
     # must outlive this call without holding executor memory.
     pn = pn.checkpoint()
     sites = pn.select("site_code").distinct().join(coords, "site_code").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).checkpoint()
-    filled = spatial.impute_knn_same_day(pn, sites, MEASURES, 5)
+    rows = pn
+    if only is not None:
+        own = pn.join(only, "site_code", "left_semi")
+        # The second filling borrows from rows that the first one filled, on days on which these sites lack a core measure.
+        days = own.filter(~spatial.complete(FILL_MEASURES)).select("date").distinct()
+        rows = own.unionByName(pn.join(only, "site_code", "left_anti").join(days, "date", "left_semi"))
+    filled = spatial.impute_knn_same_day(pn, sites, MEASURES, 5, rows)
     filled = filled.join(pn.select("site_code", "date", "event", "fires"), ["site_code", "date"])
     checkpoint_root(spark)
     filled = filled.checkpoint()
-    core = spatial.impute_nearest_unbounded(filled.select("site_code", "date", *FILL_MEASURES), sites, FILL_MEASURES, FILL_MEASURES)
+    donors = filled.select("site_code", "date", *FILL_MEASURES)
+    if only is not None:
+        filled = filled.join(only, "site_code", "left_semi")
+    core = spatial.impute_nearest_unbounded(donors, sites, FILL_MEASURES, FILL_MEASURES, filled.select("site_code", "date", *FILL_MEASURES))
     df = filled.drop(*FILL_MEASURES).join(core.select("site_code", "date", *FILL_MEASURES, F.col("donor_site").alias("core_donor")),
                                           ["site_code", "date"])
     df = df.join(sites, "site_code", "left")
