@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pyrocast.llm.tables import keyed_texts, read_table, store
 
-#: Rows that a bucket may hold before it is split.
+#: Rows that a bucket may hold before it is split. As many copies of one long text can meet in a task.
 BUCKET_ROWS = 1_000
 #: Buckets grow beyond that only where the directory, which every task holds, would get more than about 2 ** 21 slots.
 MAX_BUCKETS = 1 << 18
