@@ -156,6 +156,25 @@ def test_boosted_cox_learns_a_planted_signal(spark):
     assert all(t["splits"]["1"][0] == 0 for t in model.trees)
 
 
+def test_boosted_cox_passes_over_the_rows_once_a_level(spark):
+    from pyrocast.operators import boosting
+    df = spark.range(400).selectExpr("cast(id * 7 % 50 + 1 as int) duration", "id % 3 > 0 event", "double(id * 7 % 50) x", "double(id * 13 % 17) noise")
+
+    def jobs(n_trees: int) -> int:
+        group = f"boosting with {n_trees} trees"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            model = boosting.fit_boosted_cox(df, ["x", "noise"], n_trees=n_trees, max_depth=2)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(model.trees) == n_trees
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # The risk sets take one job, and so does each level.
+    assert jobs(5) - jobs(1) == 4 * 3
+    assert [t["splits"] for t in boosting.fit_boosted_cox(df.limit(0), ["x", "noise"], n_trees=2).trees] == [{}, {}]
+
+
 def test_dbscan_golden(spark):
     pts = spark.createDataFrame([(42.00, 9.0, 12), (42.04, 9.0, 7), (42.08, 9.0, 1), (43.00, 9.0, 20), (41.00, 9.0, 19)],
                                 "lat double, lon double, weight long")
