@@ -24,7 +24,7 @@ from pyrocast.session import checkpoint_root
 
 # Sites lie tens of kilometres apart: starting with cells this wide settles most searches at once.
 SITE_CELL_KM = 150.0
-DONOR_BLOCKS = (4, 32, 256)
+DONOR_BLOCKS = (4, 32)
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
@@ -143,32 +143,38 @@ def nearest_on_day(rows: DataFrame, donors: DataFrame, sites: DataFrame, blocks:
     """For each of ``rows`` (site_code, date), the nearest site with a row in
     ``donors`` (donor_site, date) on that date: ``donor_site`` and ``km``.
 
-    Distances are between sites, not between site-days: each site's donors are
-    ranked once and read in widening blocks. Most rows find theirs among the
-    first few; only what is left looks further down the list, which in the
-    last block holds every donor. Rows without a donor that day are absent. With
-    ``others_only`` a site cannot be its own donor."""
+    Each site's nearest donors are ranked once and tried in widening ``blocks``.
+    Most rows find theirs there; those that are left meet every donor of their
+    day, which is fast because days on which near donors are missing have few.
+    Rows without a donor that day are absent. With ``others_only`` a site cannot
+    be its own donor."""
     loc = sites.select("site_code", "lat", "lon")
     checkpoint_root(rows.sparkSession)
     donors = donors.checkpoint()
     points = donors.select("donor_site").distinct().join(loc.withColumnRenamed("site_code", "donor_site"), "donor_site").checkpoint()
-    total = points.count()
     pending = rows.select("site_code", "date").join(loc.select("site_code"), "site_code", "left_semi").checkpoint()
+    asking = loc.join(pending.select("site_code").distinct(), "site_code", "left_semi")
+    ranks = k_nearest(asking, points, max(blocks), ["site_code"], "donor_site", base_km=SITE_CELL_KM)
+    if others_only:
+        ranks = ranks.filter("donor_site <> site_code")
+    ranks = ranks.checkpoint()
     found, seen = [], 0
-    for width in sorted({min(b, total) for b in blocks} | {total}):
-        asking = loc.join(pending.select("site_code").distinct(), "site_code", "left_semi")
-        ranks = k_nearest(asking, points, width, ["site_code"], "donor_site", base_km=SITE_CELL_KM).filter(F.col("rank") > seen)
-        if others_only:
-            ranks = ranks.filter("donor_site <> site_code")
-        best = pending.join(ranks, "site_code").join(donors, ["donor_site", "date"]).groupBy("site_code", "date").agg(
+    for width in sorted(blocks):
+        block = ranks.filter((F.col("rank") > seen) & (F.col("rank") <= width))
+        best = pending.join(block, "site_code").join(donors, ["donor_site", "date"]).groupBy("site_code", "date").agg(
             F.min_by(F.struct("donor_site", "km"), "rank").alias("_b")
         ).select("site_code", "date", "_b.donor_site", "_b.km").checkpoint()
         found.append(best)
-        if width < total:
-            pending = pending.join(best, ["site_code", "date"], "left_anti").checkpoint()
-            if pending.isEmpty():
-                break
+        pending = pending.join(best, ["site_code", "date"], "left_anti").checkpoint()
         seen = width
+    if not pending.isEmpty():
+        there = donors.join(points.withColumnsRenamed({"lat": "_plat", "lon": "_plon"}), "donor_site")
+        met = pending.join(loc, "site_code").join(there, "date").withColumn("km", haversine_km("lat", "lon", "_plat", "_plon"))
+        if others_only:
+            met = met.filter("donor_site <> site_code")
+        found.append(met.groupBy("site_code", "date").agg(
+            F.min_by(F.struct("donor_site", "km"), F.struct(F.round("km", 6), "donor_site")).alias("_b")
+        ).select("site_code", "date", "_b.donor_site", "_b.km").checkpoint())
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

@@ -175,6 +175,21 @@ def test_boosted_cox_passes_over_the_rows_once_a_level(spark):
     assert [t["splits"] for t in boosting.fit_boosted_cox(df.limit(0), ["x", "noise"], n_trees=2).trees] == [{}, {}]
 
 
+def test_nearest_on_day_finds_far_donors_without_ranking_all(spark, monkeypatch):
+    places = [(f"s{i:02d}", 40.0 + i / 10, 5.0) for i in range(60)]
+    sites = spark.createDataFrame(places, "site_code string, lat double, lon double")
+    # Only the two farthest sites have the second day; nobody has the third.
+    donors = spark.createDataFrame([(s, 1) for s, _, _ in places[1:]] + [("s58", 2), ("s59", 2)], "donor_site string, date int")
+    rows = spark.createDataFrame([("s00", 1), ("s00", 2), ("s00", 3), ("s59", 2)], "site_code string, date int")
+    asked, ranked = [], spatial.k_nearest
+    monkeypatch.setattr(spatial, "k_nearest", lambda q, p, k, *a, **b: asked.append(k) or ranked(q, p, k, *a, **b))
+    got = {(r["site_code"], r["date"]): r["donor_site"] for r in spatial.nearest_on_day(rows, donors, sites).collect()}
+    assert got == {("s00", 1): "s01", ("s00", 2): "s58", ("s59", 2): "s59"}
+    others = {(r["site_code"], r["date"]): r["donor_site"] for r in spatial.nearest_on_day(rows, donors, sites, others_only=True).collect()}
+    assert others == {("s00", 1): "s01", ("s00", 2): "s58", ("s59", 2): "s58"}
+    assert max(asked) < len(places) - 1
+
+
 def test_dbscan_golden(spark):
     pts = spark.createDataFrame([(42.00, 9.0, 12), (42.04, 9.0, 7), (42.08, 9.0, 1), (43.00, 9.0, 20), (41.00, 9.0, 19)],
                                 "lat double, lon double, weight long")
