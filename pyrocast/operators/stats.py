@@ -1,10 +1,11 @@
 """Column statistics: exact and approximate quantiles, imputation, scaling,
 histograms, kernel densities, missing-value profiles and descriptions.
 
-Exact quantiles never gather a column in one task. Values are first reduced
-to distinct (value, count) pairs, which also defuses a value that fills a
-third of the column; the pairs are cut into ranges by approximate quantiles;
-only the ranges holding the wanted ranks are then ranked exactly.
+Exact quantiles never gather a column in one task. Approximate quantiles first
+give a narrow range of values around each wanted rank; one pass counts the
+values below it, another reduces those inside to distinct (value, count) pairs,
+which also defuses a value that fills a third of the column; only these pairs
+are ranked.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyrocast.functions.columns import bin_index_sql, nan_to_null
+from pyrocast.functions.columns import nan_to_null
 
 
 def long_values(df: DataFrame, columns: list[str], name: str = "column_name", value: str = "v") -> DataFrame:
@@ -25,66 +26,50 @@ def long_values(df: DataFrame, columns: list[str], name: str = "column_name", va
     )
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], ranges: int = 128) -> dict:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000) -> dict:
     """Exact quantiles with linear interpolation at position ``q * (n - 1)`` of
     the sorted non-null values (NaN excluded), for every column and q.
 
     Returns ``{(column, q): value}``, with ``None`` for a column without values.
     """
-    counts = long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt")).persist()
+    cells = [f"v{i}" for i in range(len(columns))]
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(v) for c, v in zip(columns, cells)]).persist()
     try:
-        qs = [i / ranges for i in range(1, ranges)]
-        bounds = {r["column_name"]: sorted(set(r["b"] or [])) for r in
-                  counts.groupBy("column_name").agg(F.percentile_approx("v", qs, 100 * ranges).alias("b")).collect()}
-        # One branch per column keeps each generated binary search small.
-        parts = [counts.filter(F.col("column_name") == F.lit(c)).withColumn("bucket", F.expr(bin_index_sql("v", b)))
-                 for c, b in bounds.items()]
-        binned = parts[0] if parts else counts.withColumn("bucket", F.lit(0))
-        for part in parts[1:]:
-            binned = binned.unionByName(part)
-        per_bucket = binned.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("cnt")).collect()
-        table: dict[str, list[tuple[int, int]]] = {}
-        for r in per_bucket:
-            table.setdefault(r["column_name"], []).append((r["bucket"], r["cnt"]))
-        targets = []  # (column, bucket, offset, rank)
-        wanted: dict[tuple[str, float], tuple[int, int, float]] = {}
-        for c, rows in table.items():
-            rows.sort()
-            n = sum(cnt for _, cnt in rows)
-            starts, acc = [], 0
-            for b, cnt in rows:
-                starts.append((b, acc, cnt))
-                acc += cnt
-            for q in probs:
-                pos = q * (n - 1)
-                lo, hi = math.floor(pos), math.ceil(pos)
-                wanted[(c, q)] = (lo, hi, pos - lo)
-                for k in {lo, hi}:
-                    for b, off, cnt in starts:
-                        if off <= k < off + cnt:
-                            targets.append((c, b, off, k))
-                            break
+        # The approximate ranks are off by 1 / accuracy at most.
+        cuts = [min(max(q + side * 4 / accuracy, 0.0), 1.0) for q in probs for side in (-1, 1)]
+        near = values.agg(*[F.count(v).alias(f"n{v}") for v in cells], *[F.percentile_approx(v, cuts, accuracy).alias(v) for v in cells]).first()
         result: dict = {(c, q): None for c in columns for q in probs}
-        if not targets:
-            return result
-        spark = df.sparkSession
-        tdf = spark.createDataFrame(targets, "column_name string, bucket int, offset long, rank long")
-        w = Window.partitionBy("column_name", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = binned.join(tdf.select("column_name", "bucket").distinct(), ["column_name", "bucket"]).withColumn(
-            "cum", F.sum("cnt").over(w)
-        )
-        hit = ranked.join(tdf, ["column_name", "bucket"]).filter(
-            (F.col("offset") + F.col("cum") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("offset") + F.col("cum"))
-        ).select("column_name", "rank", "v").collect()
-        at = {(r["column_name"], r["rank"]): r["v"] for r in hit}
-        for (c, q), (lo, hi, frac) in wanted.items():
-            a, b = at.get((c, lo)), at.get((c, hi))
-            if a is None or b is None:
-                continue
-            result[(c, q)] = a if lo == hi else a + (b - a) * frac
+        # Of each wanted quantile: its column's cells, its position and the range of values around it.
+        open_ = {(c, q): (v, q * (near[f"n{v}"] - 1), *(near[v][2 * j: 2 * j + 2] if near[f"n{v}"] >= accuracy else (-math.inf, math.inf)))
+                 for c, v in zip(columns, cells) if near[f"n{v}"] for j, q in enumerate(probs)}
+        while open_:
+            found = _ranked_between(values, list(open_.values()))
+            missed = {}
+            for i, (key, (v, position, _, _)) in enumerate(open_.items()):
+                low, high = found.get((i, math.floor(position))), found.get((i, math.ceil(position)))
+                if low is None or high is None:
+                    missed[key] = (v, position, -math.inf, math.inf)
+                else:
+                    result[key] = low if low == high else low + (high - low) * (position - math.floor(position))
+            open_ = missed
         return result
     finally:
-        counts.unpersist()
+        values.unpersist()
+
+
+def _ranked_between(values: DataFrame, targets: list[tuple]) -> dict[tuple[int, int], float]:
+    """The values at the two ranks around each target's position, by (target, rank), where its range holds them.
+
+    A target is (column, position, lowest value, highest value)."""
+    below = values.agg(*[F.count_if(F.col(v) < F.lit(low)).alias(f"t{i}") for i, (v, _, low, _) in enumerate(targets)]).first()
+    inside = F.array_compact(F.array(*[F.when(F.col(v).between(low, high), F.struct(F.lit(i).alias("i"), F.col(v).alias("v")))
+                                       for i, (v, _, low, high) in enumerate(targets)]))
+    counts = values.select(F.explode(inside).alias("_t")).groupBy("_t.i", "_t.v").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    ranks = [F.array(*[F.lit(r - below[f"t{i}"]) for r in sorted({math.floor(at), math.ceil(at)})]) for i, (_, at, _, _) in enumerate(targets)]
+    wanted = F.explode(F.get(F.array(*ranks), F.col("i"))).alias("r")
+    hits = counts.withColumn("upto", upto).select("*", wanted).filter((F.col("upto") - F.col("n") <= F.col("r")) & (F.col("r") < F.col("upto")))
+    return {(h["i"], h["r"] + below[f"t{h['i']}"]): h["v"] for h in hits.collect()}
 
 
 def median_impute(df: DataFrame, columns: list[str]) -> DataFrame:

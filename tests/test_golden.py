@@ -245,6 +245,28 @@ def test_scalars(spark):
     assert rounded == [0.12, 0.28, 2.68]
 
 
+def test_exact_quantiles_take_no_more_tasks_for_more_columns(spark):
+    names = [f"c{i}" for i in range(12)]
+    df = spark.range(20_000).selectExpr(*[f"double(id * {2 * i + 3} % 9973) {c}" for i, c in enumerate(names)])
+    tracker = spark.sparkContext.statusTracker()
+
+    def tasks(columns: list[str]) -> int:
+        group = f"quantiles of {len(columns)} columns"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            found = stats.exact_quantiles(df, columns, [0.5, 0.9])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for i, c in enumerate(columns):
+            values = sorted(k * (2 * i + 3) % 9973 for k in range(20_000))
+            assert found[(c, 0.5)] == (values[9999] + values[10_000]) / 2
+            assert math.isclose(found[(c, 0.9)], values[17_999] + 0.1 * (values[18_000] - values[17_999]))
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+        return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    assert tasks(names) <= 1.5 * tasks(names[:2])
+
+
 def test_exact_median_and_population_scale(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert stats.exact_quantiles(df, ["x"], [0.5])[("x", 0.5)] == 2.5
