@@ -175,6 +175,23 @@ def test_boosted_cox_passes_over_the_rows_once_a_level(spark):
     assert [t["splits"] for t in boosting.fit_boosted_cox(df.limit(0), ["x", "noise"], n_trees=2).trees] == [{}, {}]
 
 
+def test_boosted_cox_sums_a_few_partitions_without_a_shuffle(spark):
+    from pyrocast.operators import boosting
+    df = spark.range(400).selectExpr("cast(id * 7 % 50 + 1 as int) duration", "id % 3 > 0 event", "double(id * 7 % 50) x", "double(id * 13 % 17) noise")
+    tracker = spark.sparkContext.statusTracker()
+
+    def stages(n_trees: int) -> int:
+        group = f"boosting of 8 partitions with {n_trees} trees"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            boosting.fit_boosted_cox(df, ["x", "noise"], n_trees=n_trees, max_depth=2, rows_per_partition=50)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group))
+
+    assert stages(3) - stages(1) == 2 * 3
+
+
 def test_nearest_on_day_finds_far_donors_without_ranking_all(spark, monkeypatch):
     places = [(f"s{i:02d}", 40.0 + i / 10, 5.0) for i in range(60)]
     sites = spark.createDataFrame(places, "site_code string, lat double, lon double")
