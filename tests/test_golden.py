@@ -231,8 +231,10 @@ def test_imputation_golden(spark):
     assert day2(spatial.impute_nearest_unbounded(panel, sites, m, m)) == {"A": (2.0, 30.0), "B": (5.0, 28.0), "C": (2.0, 28.0)}
 
 
-def test_knn_is_exact_against_brute_force(spark):
+@pytest.mark.parametrize("few", [0, 256])
+def test_knn_is_exact_against_brute_force(spark, monkeypatch, few):
     import random
+    monkeypatch.setattr(spatial, "FEW_POINTS", few)
     rnd = random.Random(2)
     pts = [(f"p{i:03d}", rnd.uniform(41, 51), rnd.uniform(-5, 9)) for i in range(150)]
     qs = [(f"q{i:03d}", rnd.uniform(41, 51), rnd.uniform(-5, 9)) for i in range(60)]
@@ -358,3 +360,22 @@ def test_reports_are_kept(spark):
     report(spark, "made_up_job", rows=3, share=0.5)
     kept = spark.read.json(f"{checkpoint_root(spark)}/pyrocast-reports").filter("job = 'made_up_job'")
     assert {(r["figure"], r["value"]) for r in kept.collect()} == {("rows", "3"), ("share", "0.5")}
+
+
+def test_few_points_are_met_at_once(spark, monkeypatch):
+    """The level-by-level search and the one comparison of everything give the same neighbours."""
+    points = spark.createDataFrame([(f"p{i:02d}", 41 + i * 7 % 40 / 4, -5 + i * 11 % 40 / 3) for i in range(40)], "pid string, lat double, lon double")
+    queries = spark.createDataFrame([(i, 42 + i / 2, i / 3) for i in range(12)], "qid int, lat double, lon double")
+    levels, spread = [], spatial._spread
+    monkeypatch.setattr(spatial, "_spread", lambda *a: levels.append(1) or spread(*a))
+
+    def found():
+        levels.clear()
+        rows = spatial.k_nearest(queries, points, 6, ["qid"], "pid", base_km=20.0).collect()
+        return len(levels), sorted((r["qid"], r["rank"], r["pid"], round(r["km"], 6)) for r in rows)
+
+    direct, near = found()
+    monkeypatch.setattr(spatial, "FEW_POINTS", 0)
+    searched, same = found()
+    assert direct == 1 and searched > 1
+    assert len(near) == 72 and near == same
