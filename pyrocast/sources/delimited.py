@@ -62,11 +62,13 @@ _OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _split_on(value, d: str):
+    """The fields of a line. Each delimiter is checked up to the line's end for quotes, so only lines with quotes pay for it."""
     parts = F.split(value, d + _OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda f: F.when(
+    unquoted = F.transform(parts, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(f))
+    return F.when(value.contains('"'), unquoted).otherwise(F.split(value, d, -1))
 
 
 @dataclass

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyrocast.functions.columns import date_from_parts, parse_time
 from pyrocast.session import work_path
@@ -74,6 +75,16 @@ def test_data_lines_are_not_shuffled(spark, tmp_path):
     assert "Exchange" not in plan
 
 
+def test_a_very_wide_line_is_split_in_one_pass(spark, tmp_path):
+    names = [f"c{i}" for i in range(150_000)]
+    (tmp_path / "wide.csv").write_text(";".join(names) + "\n" + ";".join(n[1:] for n in names) + "\n")
+    rows = read_delimited(spark, str(tmp_path), ["c1", "c149999"]).rows
+    began = time.monotonic()
+    assert [(r["c1"], r["c149999"]) for r in rows.collect()] == [("1", "149999")]
+    # Looking ahead from every delimiter takes minutes.
+    assert time.monotonic() - began < 20
+
+
 def test_dates_in_any_notation(spark):
     texts = ["2015-07-04 13:05:09", "04/07/2015 13:05:09", "2015-02-31 00:00:00", "31/02/2015 10:00:00", "2016-02-29 23:59:59", "", None, "soon",
              "2015-03-29 02:30:00", "13/13/2015 00:00:00"]
