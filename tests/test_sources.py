@@ -81,7 +81,7 @@ def test_a_very_wide_line_is_split_in_one_pass(spark, tmp_path):
     rows = read_delimited(spark, str(tmp_path), ["c1", "c149999"]).rows
     began = time.monotonic()
     assert [(r["c1"], r["c149999"]) for r in rows.collect()] == [("1", "149999")]
-    # Looking ahead from every delimiter takes minutes.
+    # Looking ahead from every delimiter to the end of the line would take far longer.
     assert time.monotonic() - began < 20
 
 
